@@ -30,17 +30,20 @@ def project_service_columns(raw: DataFrame, columns: Sequence[str] = SERVICE_COL
 
 def survivors(
     df: DataFrame,
-    key: str = "id",
+    key: str | Sequence[str] = "id",
     ts: str = "dateAdded",
     tiebreak: Sequence[str] = ("brand", "colors"),
 ) -> DataFrame:
     """One row per ``key``: its first row by ``ts`` descending, then each
     ``tiebreak`` column ascending, nulls last.  Nulls in the kept row stay.
+    Columns keep their input order.
     """
-    payload = [c for c in df.columns if c != key]
+    keys = [key] if isinstance(key, str) else list(key)
+    payload = [c for c in df.columns if c not in keys]
     order = survivor_order_key(ts, *tiebreak)
     best = F.min(F.struct(order.alias("o"), F.struct(*payload).alias("row"))).alias("best")
-    return df.groupBy(key).agg(best).select(key, *[F.col(f"best.row.{c}").alias(c) for c in payload])
+    picked = {c: F.col(f"best.row.{c}").alias(c) for c in payload}
+    return df.groupBy(*keys).agg(best).select(*[F.col(c) if c in keys else picked[c] for c in df.columns])
 
 
 def drop_incomplete(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
