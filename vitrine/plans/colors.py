@@ -181,13 +181,15 @@ def color_request_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.color_request_misses(items_by_color_batch_lookup(spark, data_dir))
 
 
-def color_item_counts_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+def color_item_counts_approx(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
     """``color, n_items``: estimated distinct items carrying each token.
 
-    A HyperLogLog++ sketch per token merges map-side, so even the most
-    common token is never gathered in one task.
+    An HLL sketch per token merges map-side, so even the most common token
+    is never gathered in one task; small sets stay exact inside the sketch
+    and large ones carry about 0.8% relative error at ``lg_k=14``.
     """
     entries = G.tag_entries(clean_of(spark, data_dir))
-    return entries.groupBy("color").agg(F.approx_count_distinct("id", rsd).alias("n_items"))
+    sketch = F.hll_sketch_agg("id", lg_k)
+    return entries.groupBy("color").agg(F.hll_sketch_estimate(sketch).alias("n_items"))
 
 

@@ -160,11 +160,14 @@ def daily_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.reconcile_days(clean, C.daily_brand_counts(clean), L.latest_per_day(clean))
 
 
-def daily_distinct_brands_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """``day, n_brands``: HyperLogLog++ estimate of distinct brands per day.
+def daily_distinct_brands_approx(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
+    """``day, n_brands``: estimated distinct brands per day.
 
-    The sketch merges map-side, so no day's brands are ever gathered in one
-    place; with ``rsd=0.01`` the relative error stays well inside 5%.
+    An HLL sketch per day (``hll_sketch_agg``) merges map-side, so no day's
+    brands are ever gathered in one place.  Small sets are kept as exact
+    hash lists inside the sketch; large ones have a relative standard error
+    of about 0.8% at ``lg_k=14``, well inside 5%.
     """
     dated = L.with_day(clean_of(spark, data_dir))
-    return dated.groupBy("day").agg(F.approx_count_distinct("brand", rsd).alias("n_brands"))
+    sketch = F.hll_sketch_agg("brand", lg_k)
+    return dated.groupBy("day").agg(F.hll_sketch_estimate(sketch).alias("n_brands"))
