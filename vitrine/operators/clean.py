@@ -60,6 +60,21 @@ def clean_catalog(raw: DataFrame) -> DataFrame:
     return drop_incomplete(survivors(projected))
 
 
+def with_row_identity(raw: DataFrame, name: str = "_row") -> DataFrame:
+    """Add a unique, stable identity per input row.
+
+    For a file scan this is the file path and the row's index in the file,
+    which every recomputation reproduces.  Other inputs get a generated id
+    and are checkpointed into the shared folder so that the id cannot change
+    between the two reads that use it.
+    """
+    try:
+        return raw.withColumn(name, F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index")))
+    except Exception:
+        tagged = raw.withColumn(name, F.struct(F.lit("").alias("file_path"), F.monotonically_increasing_id().alias("row_index")))
+        return tagged.checkpoint(eager=True)
+
+
 def catalog_rejects(raw: DataFrame) -> DataFrame:
     """The rows cleaning removes, each with a reason.
 
@@ -68,34 +83,19 @@ def catalog_rejects(raw: DataFrame) -> DataFrame:
     not listed otherwise.  Rejected rows plus clean rows give back the raw
     rows as a multiset.
 
-    Raw rows are first counted per distinct (id, brand, colors, dateAdded)
-    with a map-side combining aggregate; each group is then matched to its
-    id's survivor, and the group is expanded back to its rejected copies.
-    No id is ever gathered whole into one task.
+    Each raw row carries a unique identity; the survivor aggregate (which
+    combines map-side) also picks the identity of one surviving copy, and a
+    join on id then labels every row.  Exact copies are told apart by
+    identity, so no group, however large, is ever gathered or expanded.
     """
     cols = list(SERVICE_COLUMNS)
-    projected = project_service_columns(raw)
-    groups = projected.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-    kept = survivors(projected).select(
-        "id", *[F.col(c).alias(f"s_{c}") for c in cols if c != "id"]
-    )
-    matched = groups.join(kept, on=groups["id"].eqNullSafe(kept["id"]), how="left").drop(kept["id"])
-    is_survivor = F.lit(True)
-    for c in cols[1:]:
-        is_survivor = is_survivor & F.col(c).eqNullSafe(F.col(f"s_{c}"))
+    rows = with_row_identity(raw).select(*cols, "_row")
+    order = survivor_order_key("dateAdded", "brand", "colors")
+    best = rows.groupBy("id").agg(F.min(F.struct(order.alias("o"), F.col("_row"))).alias("best"))
+    kept = best.select(F.col("id").alias("_id"), F.col("best._row").alias("_kept"))
+    joined = rows.join(kept, rows["id"].eqNullSafe(kept["_id"]), "left")
     incomplete = F.lit(False)
     for c in cols:
         incomplete = incomplete | F.col(c).isNull()
-    duplicates = F.when(is_survivor, F.col("copies") - 1).otherwise(F.col("copies"))
-    flagged = matched.select(
-        *cols,
-        duplicates.alias("n_duplicate"),
-        (is_survivor & incomplete).alias("is_incomplete"),
-    )
-    reasons = F.concat(
-        F.array_repeat(F.lit("duplicate"), F.col("n_duplicate").cast("int")),
-        F.when(F.col("is_incomplete"), F.array(F.lit("incomplete"))).otherwise(
-            F.array().cast("array<string>")
-        ),
-    )
-    return flagged.select(*cols, F.explode(reasons).alias("reason"))
+    reason = F.when(F.col("_row") != F.col("_kept"), F.lit("duplicate")).when(incomplete, F.lit("incomplete"))
+    return joined.select(*cols, reason.alias("reason")).where(F.col("reason").isNotNull())
