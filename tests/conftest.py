@@ -43,10 +43,13 @@ def spark():
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
+    if folder.startswith("file:"):
+        folder = folder[len("file:"):]
     con = duckdb.connect()
     con.sql("SET TimeZone='UTC'")
     for t in TABLES:
-        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
+        if os.path.exists(f"{folder}/{t}.parquet"):
+            con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
     return con
 
 

@@ -83,6 +83,7 @@ def test_incremental_refresh_equals_rebuild_after_every_prefix(spark):
     raw = spark.read.parquet(data_dir(FOLDER) + "/catalog_rows.parquet")
     refresh = CatalogRefresh(spark, new_run_dir(spark, "test-refresh"))
     assert refresh.merge(raw, max_deliveries=5) == 5
+    assert refresh.compact() == 5
     total = raw.select("feedFile").distinct().count()
     assert refresh.merge(raw) == total - 5
     assert refresh.merge(raw) == 0
@@ -91,6 +92,8 @@ def test_incremental_refresh_equals_rebuild_after_every_prefix(spark):
     for k in (1, 5, total // 2):
         seen = raw.where(F.col("feedFile").isin(order[:k]))
         assert same(refresh.catalog_after(k), clean_catalog(seen))
+    assert refresh.compact() == total
+    assert same(refresh.catalog_after(), clean_catalog(raw))
 
 
 def test_request_answers_agree_with_each_route(spark):

@@ -11,10 +11,18 @@ it again adds rows identical to those already there, which changes nothing.
 A small log records each merged delivery with its position in the delivery
 order; pending deliveries are found with an anti join against it, so a
 stopped refresh resumes without reapplying anything.
+
+Reading reduces every stored row, so reads grow with the number of merged
+deliveries.  ``compact`` writes the reduced survivors (nulls kept) of all
+deliveries up to a sequence number as a new base; later reads start from
+the newest base and add only deliveries merged after it.  Nothing is
+deleted, so the catalogue after any earlier delivery can still be read.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +30,7 @@ from vitrine.operators.clean import drop_incomplete, survivors
 from vitrine.schema import SERVICE_COLUMNS
 
 LOG_SCHEMA = "delivery string, seq bigint, first_ingested timestamp"
+BASE_LOG_SCHEMA = "path string, upto_seq bigint"
 MERGED_SCHEMA = "id string, brand string, colors string, dateAdded timestamp, delivery string"
 
 
@@ -43,6 +52,10 @@ class CatalogRefresh:
     def log_path(self) -> str:
         return f"{self.root}/log"
 
+    @property
+    def base_log_path(self) -> str:
+        return f"{self.root}/bases"
+
     def log(self) -> DataFrame:
         try:
             return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
@@ -95,10 +108,47 @@ class CatalogRefresh:
         todo.write.mode("append").parquet(self.log_path)
         return n
 
+    def _newest_base(self, upto_seq: int | None):
+        try:
+            bases = self.spark.read.schema(BASE_LOG_SCHEMA).parquet(self.base_log_path)
+        except Exception:
+            return None
+        if upto_seq is not None:
+            bases = bases.where(F.col("upto_seq") <= upto_seq)
+        row = bases.orderBy(F.desc("upto_seq")).limit(1).collect()
+        return (row[0]["path"], row[0]["upto_seq"]) if row else None
+
+    def survivors_after(self, upto_seq: int | None = None) -> DataFrame:
+        """Per-id survivors (nulls kept) over deliveries merged up to ``upto_seq``."""
+        base = self._newest_base(upto_seq)
+        log = self.log()
+        window = F.lit(True)
+        if upto_seq is not None:
+            window = window & (F.col("seq") <= upto_seq)
+        if base is not None:
+            window = window & (F.col("seq") > base[1])
+        deliveries = log.where(window).select("delivery")
+        rows = self.merged().join(deliveries, "delivery", "left_semi").select(*SERVICE_COLUMNS)
+        if base is not None:
+            rows = self.spark.read.schema(MERGED_SCHEMA).parquet(base[0]).select(*SERVICE_COLUMNS).unionByName(rows)
+        return survivors(rows)
+
     def catalog_after(self, upto_seq: int | None = None) -> DataFrame:
         """The clean catalogue over deliveries merged up to ``upto_seq`` (all by default)."""
-        merged = self.merged()
-        if upto_seq is not None:
-            upto = self.log().where(F.col("seq") <= upto_seq).select("delivery")
-            merged = merged.join(upto, "delivery", "left_semi")
-        return drop_incomplete(survivors(merged.select(*SERVICE_COLUMNS)))
+        return drop_incomplete(self.survivors_after(upto_seq))
+
+    def compact(self) -> int | None:
+        """Write the survivors of every merged delivery as a new base.
+
+        Returns the sequence number the base covers, or None when nothing is
+        merged.  The base is written before it is recorded, so a stop in
+        between leaves only an unused folder.
+        """
+        upto = self.log().agg(F.max("seq").alias("m")).first()["m"]
+        if upto is None:
+            return None
+        path = f"{self.root}/base/upto={int(upto):012d}-{uuid.uuid4().hex[:8]}"
+        self.survivors_after(upto).withColumn("delivery", F.lit(None).cast("string")).write.parquet(path)
+        self.spark.range(1).select(F.lit(path).alias("path"), F.lit(int(upto)).cast("bigint").alias("upto_seq")) \
+            .write.mode("append").parquet(self.base_log_path)
+        return int(upto)

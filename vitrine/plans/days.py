@@ -11,6 +11,7 @@ from vitrine.operators import counts as C
 from vitrine.operators import latest as L
 from vitrine.operators import lookup as Q
 from vitrine.plans.catalog import CLEAN_CATALOG_CTES, clean_of
+from vitrine.sources.store import ResultStore
 from vitrine.sources.tables import read_table
 
 # Day texts answered together by ``recent_items_batch_lookup``.
@@ -97,8 +98,11 @@ def recent_item_lookup(spark: SparkSession, data_dir: str, day_text: str = LOOKU
 def recent_items_batch_lookup(
     spark: SparkSession, data_dir: str, day_texts=BATCH_DAY_TEXTS
 ) -> DataFrame:
-    """Winners for many day texts at once; invalid or unknown days give no row."""
-    return Q.recent_items_for(latest_of(spark, data_dir), Q.day_texts_frame(spark, day_texts))
+    """Winners for many day texts at once, read from the published per-day
+    table; invalid or unknown days give no row."""
+    store = ResultStore.create(spark, "recent_lookup")
+    store.publish("recent", latest_of(spark, data_dir).select("day", "id", "brand", "colors"), key="day")
+    return Q.recent_items_for(store.read("recent"), Q.day_texts_frame(spark, day_texts))
 
 
 def recent_item_requests(spark: SparkSession, data_dir: str) -> DataFrame:
