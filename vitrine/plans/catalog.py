@@ -118,7 +118,7 @@ def clean_products_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store = ResultStore.create(spark, "clean_by_day")
     dated = with_day(clean_of(spark, data_dir)).select("day", "id", "brand", "colors", "dateAdded")
-    store.publish("clean", dated.hint("rebalance", "day"), partition_by="day")
+    store.publish("clean", dated, key="id", partition_by="day")
     return read_clean_by_day(store).select("day", "id", "brand", "colors", "dateAdded")
 
 

@@ -53,13 +53,20 @@ class ResultStore:
         """
         version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.table_dir(name)}/{version}"
+        keys = [key] if isinstance(key, str) else list(key or [])
+        parts = [partition_by] if isinstance(partition_by, str) else list(partition_by or [])
         out = df
-        if key:
-            keys = [key] if isinstance(key, str) else list(key)
+        if parts:
+            # Range partitioning on (folder columns, key) with the session's
+            # shuffle parallelism: small folders share a task, a folder
+            # holding a large share of the rows is split across several, and
+            # each task writes a contiguous run of folders.
+            n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            out = out.repartitionByRange(n, *parts, *keys).sortWithinPartitions(*parts, *keys)
+        elif keys:
             out = out.repartitionByRange(*keys).sortWithinPartitions(*keys)
         writer = out.write.mode("errorifexists")
-        if partition_by:
-            parts = [partition_by] if isinstance(partition_by, str) else list(partition_by)
+        if parts:
             writer = writer.partitionBy(*parts)
         writer.parquet(path)
         commit = self.spark.range(1).select(
