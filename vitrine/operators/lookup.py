@@ -69,6 +69,19 @@ def brand_rows_for_day(counts: DataFrame, day_text: str | None) -> DataFrame:
     return ranked_brand_rows(counts.where(F.col("day") == day))
 
 
+def brand_rows_from_list(lists: DataFrame, day_text: str | None) -> DataFrame:
+    """``pos, brand, cnt`` from a stored per-day list for one day text.
+
+    The stored list is already ordered, so ``pos`` is the array position;
+    zero rows on a miss.
+    """
+    day = parse_day_text(F.lit(day_text).cast("string"))
+    one = lists.where(F.col("day") == day)
+    return one.select(F.posexplode("brands").alias("p", "b")).select(
+        (F.col("p") + 1).cast("int").alias("pos"), F.col("b.brand").alias("brand"), F.col("b.cnt").alias("cnt")
+    )
+
+
 def brand_count_answers(lists_json: DataFrame, requests: DataFrame) -> DataFrame:
     """One row per counts-route request: ``request_id, day, found, brand_counts``."""
     asked = requests_for(requests, ROUTE_BRANDS).select("request_id", parse_day_text("arg").alias("day"))

@@ -91,8 +91,14 @@ def daily_latest_item(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_item_lookup(spark: SparkSession, data_dir: str, day_text: str = LOOKUP_DAY) -> DataFrame:
-    """The day route for one day text: ``id, brand, colors[]`` or no row."""
-    return Q.recent_item(latest_of(spark, data_dir), day_text)
+    """The day route for one day text: ``id, brand, colors[]`` or no row.
+
+    The per-day table is published keyed by day and the question is a keyed
+    read of it, as the route answers from its stored table.
+    """
+    store = ResultStore.create(spark, "recent_lookup")
+    store.publish("recent", latest_of(spark, data_dir).select("day", "id", "brand", "colors"), key="day")
+    return Q.recent_item(store.read("recent"), day_text)
 
 
 def recent_items_batch_lookup(
@@ -133,8 +139,14 @@ def daily_brand_list_custom(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def brand_counts_lookup(spark: SparkSession, data_dir: str, day_text: str = LOOKUP_DAY) -> DataFrame:
-    """The counts route for one day text as ordered rows; none on a miss."""
-    return Q.brand_rows_for_day(counts_of(spark, data_dir), day_text)
+    """The counts route for one day text as ordered rows; none on a miss.
+
+    The per-day lists are published keyed by day; the question reads one
+    day's list and unfolds it into ranked rows.
+    """
+    store = ResultStore.create(spark, "counts_lookup")
+    store.publish("counts", C.daily_brand_lists(counts_of(spark, data_dir)), key="day")
+    return Q.brand_rows_from_list(store.read("counts"), day_text)
 
 
 def daily_brand_packed(spark: SparkSession, data_dir: str) -> DataFrame:

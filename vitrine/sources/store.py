@@ -107,6 +107,15 @@ class ResultStore:
             reader = reader.schema(schema)
         return reader.parquet(path)
 
+    def lookup(self, name: str, column: str, value) -> DataFrame:
+        """Rows of ``name`` whose ``column`` equals ``value``.
+
+        The equality reaches the Parquet scan as a pushed filter; on a table
+        published with that column as its key, row-group statistics let the
+        reader skip every row group but the one holding the key.
+        """
+        return self.read(name).where(F.col(column) == F.lit(value))
+
     def versions(self, name: str) -> DataFrame:
         """``version, path`` of every committed version of ``name``."""
         log = self.spark.read.parquet(f"{self.root}/{_LOG}")
