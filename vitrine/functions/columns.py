@@ -25,11 +25,11 @@ ITEM_JSON_OPTIONS = {
 
 # The two timestamp layouts a delivered feed may use for dateAdded.
 FEED_TIMESTAMP_LAYOUTS = (
-    r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$",      # yyyy-MM-dd HH:mm:ss
-    r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$",     # yyyy-MM-ddTHH:mm:ssZ
+    r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z",      # yyyy-MM-dd HH:mm:ss
+    r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z\z",     # yyyy-MM-ddTHH:mm:ssZ
 )
 
-_DAY_TEXT = r"^\d{4}-\d{2}-\d{2}$"
+_DAY_TEXT = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def _col(c) -> Column:

@@ -81,7 +81,7 @@ def unpack_brand_counts(packed: DataFrame, pair_sep: str = ":", item_sep: str =
     at = F.instr("piece", pair_sep)
     brand = F.substring_index("piece", pair_sep, 1)
     count_text = F.when(at > 0, F.substr(F.col("piece"), at + F.lit(len(pair_sep))))
-    cnt = F.when(count_text.rlike(r"^[0-9]+$"), count_text.try_cast("bigint"))
+    cnt = F.when(count_text.rlike(r"^[0-9]+\z"), count_text.try_cast("bigint"))
     return pieces.select("day", brand.alias("brand"), cnt.alias("cnt"))
 
 
