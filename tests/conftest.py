@@ -66,12 +66,12 @@ def norm(v):
         return ("ts", int(ts.tz_convert("UTC").value // 1000))
     if isinstance(v, datetime.date):
         return ("d", v.isoformat())
+    if hasattr(v, "asDict"):
+        return norm(v.asDict())
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return tuple(norm(x) for x in v)
+        return tuple(sorted(((k, norm(x)) for k, x in v.items()), key=repr))
     if isinstance(v, np.integer):
         return int(v)
     if isinstance(v, decimal.Decimal):

@@ -115,3 +115,44 @@ def test_reconciliation_all_ok(spark):
     d = data_dir("odd")
     rows = PD.daily_count_reconciliation(spark, d).collect()
     assert rows and all(r["ok"] for r in rows)
+
+
+def test_json_answers_agree_with_row_answers(spark):
+    d = data_dir("odd")
+    latest = {r["day"]: r for r in PD.daily_latest_item(spark, d).collect()}
+    for r in PD.recent_items_json(spark, d).collect():
+        w = latest[r["day"]]
+        assert json.loads(r["item"]) == {"id": w["id"], "brand": w["brand"], "colors": w["colors"].split(",")}
+    assert len(latest) == PD.recent_items_json(spark, d).count()
+    top = {}
+    for r in PK.top_items_all_colors(spark, d).collect():
+        top.setdefault(r["color"], []).append((r["pos"], r["id"], r["dateAdded"].strftime("%Y-%m-%dT%H:%M:%S.000Z")))
+    clean = {r["id"]: r for r in PC.clean_products(spark, d).collect()}
+    rendered = {r["color"]: json.loads(r["items"]) for r in PK.items_by_color_json(spark, d).collect()}
+    assert rendered.keys() == top.keys()
+    for color, entries in top.items():
+        want = [{"id": i, "brand": clean[i]["brand"], "colors": clean[i]["colors"].split(","), "dateAdded": ts}
+                for _, i, ts in sorted(entries)]
+        assert rendered[color] == want
+
+
+def test_brand_counts_batch_lookup_brute_force(spark):
+    d = data_dir("odd")
+    lists = {r["day"].isoformat(): json.loads(r["brand_counts"]) for r in PD.daily_brand_list(spark, d).collect()}
+    requests = spark.read.parquet(d + "/api_requests.parquet").where("route = 'getBrandsCount'").collect()
+    got = {r["request_id"]: r for r in PD.brand_counts_batch_lookup(spark, d).collect()}
+    assert len(got) == len(requests)
+    for req in requests:
+        arg = req["arg"]
+        valid = arg is not None and re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", arg) is not None
+        if valid:
+            try:
+                import datetime
+
+                datetime.date.fromisoformat(arg)
+            except ValueError:
+                valid = False
+        r = got[req["request_id"]]
+        assert (r["day"].isoformat() if r["day"] else None) == (arg if valid else None)
+        assert r["found"] == (valid and arg in lists)
+        assert (json.loads(r["brand_counts"]) if r["brand_counts"] else None) == (lists.get(arg) if valid else None)

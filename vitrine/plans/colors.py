@@ -64,6 +64,20 @@ SELECT CAST(row_number() OVER (ORDER BY dateAdded DESC, id) AS INTEGER) AS pos,
 FROM tokens WHERE lower(color) = 'blue'
 ORDER BY dateAdded DESC, id LIMIT 10
 """
+DISTINCT_COLOR_LISTS_SQL = TOKENS_CTES + "SELECT DISTINCT string_split(colors, ',') AS colors FROM clean"
+COLOR_ANSWERS_CTES = TOKENS_CTES + """,
+answers AS (
+  SELECT color, count(*) AS n,
+    list({'id': id, 'brand': brand, 'colors': string_split(colors, ','), 'dateAdded': dateAdded}
+         ORDER BY rank_pos) AS items
+  FROM top_all GROUP BY color)
+"""
+ITEMS_BY_COLOR_BATCH_LOOKUP_SQL = COLOR_ANSWERS_CTES + """
+SELECT request_id, arg AS color, CAST(coalesce(n, 0) AS INTEGER) AS n_items,
+  CASE WHEN items IS NULL THEN [] ELSE items END AS items
+FROM api_requests LEFT JOIN answers ON api_requests.arg = answers.color
+WHERE route = 'getItemsbyColor'
+"""
 COLOR_REQUEST_MISSES_SQL = TOKENS_CTES + """
 SELECT arg AS color, count(*) AS requests,
   CASE WHEN arg IS NULL OR arg = '' THEN 'empty' ELSE 'no_match' END AS reason
