@@ -38,17 +38,17 @@ def test_stream_equals_batch_after_restart(spark):
     first, later = edge_catalog(spark), edge_catalog(spark, LATER)
     schema = first.schema
     first.coalesce(1).write.parquet(f"{root}/landing/d1")
-    for name, answer in answers().items():
-        AnswerStream(spark, f"{root}/{name}", answer).run_available(
-            catalog_stream(spark, f"{root}/landing/*", schema)
-        )
+    AnswerStream(spark, f"{root}/job", answers()).run_available(catalog_stream(spark, f"{root}/landing/*", schema))
     later.coalesce(1).write.parquet(f"{root}/landing/d2")
     everything = first.unionByName(later)
+    job = AnswerStream(spark, f"{root}/job", answers())
+    job.run_available(catalog_stream(spark, f"{root}/landing/*", schema))
     for name, answer in answers().items():
-        job = AnswerStream(spark, f"{root}/{name}", answer)
-        job.run_available(catalog_stream(spark, f"{root}/landing/*", schema))
-        assert same(job.read(), answer(clean_catalog(everything))), name
-    latest = {r["day"]: r["id"] for r in AnswerStream(spark, f"{root}/latest", None).read().collect()}
+        assert same(job.read(name), answer(clean_catalog(everything))), name
+    single = AnswerStream(spark, f"{root}/single", C.daily_brand_counts)
+    single.run_available(catalog_stream(spark, f"{root}/landing/*", schema))
+    assert same(single.read(), C.daily_brand_counts(clean_catalog(everything)))
+    latest = {r["day"]: r["id"] for r in job.read("latest").collect()}
     assert latest[datetime.date(2020, 1, 4)] == "a2"
     assert "a3" not in latest.values()
     assert len(EDGE_ROWS) + len(LATER) == everything.count()

@@ -18,7 +18,7 @@ and readers always see a complete version.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -38,13 +38,21 @@ def catalog_stream(spark: SparkSession, landing_dir: str, schema, max_files_per_
     )
 
 
+Answer = Callable[[DataFrame], DataFrame]
+
+
 class AnswerStream:
-    """Keeps ``answer(clean_catalogue)`` published under ``root`` as rows stream in."""
+    """Keeps answers over the clean catalogue published under ``root`` as rows
+    stream in.
+
+    ``answers`` is one function of the clean catalogue, or several by name;
+    several answers share one survivor state and one pass per micro-batch.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, answer: Callable[[DataFrame], DataFrame]):
+    def __init__(self, spark: SparkSession, root: str, answers: Answer | Mapping[str, Answer]):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.answer = answer
+        self.answers = dict(answers) if isinstance(answers, Mapping) else {ANSWER_TABLE: answers}
         self.store = ResultStore(spark, f"{self.root}/tables")
 
     @property
@@ -52,8 +60,13 @@ class AnswerStream:
         return f"{self.root}/checkpoint"
 
     def _publish(self, survivors_now: DataFrame, epoch_id: int) -> None:
-        clean = drop_incomplete(survivors_now)
-        self.store.publish(ANSWER_TABLE, self.answer(clean))
+        # Cached for the answers of this micro-batch, so the state is read once.
+        clean = drop_incomplete(survivors_now).persist()
+        try:
+            for name, answer in self.answers.items():
+                self.store.publish(name, answer(clean))
+        finally:
+            clean.unpersist()
 
     def start(self, rows: DataFrame, available_now: bool = True) -> StreamingQuery:
         """Start maintaining the answer over the streaming ``rows``.
@@ -77,6 +90,6 @@ class AnswerStream:
         query = self.start(rows, available_now=True)
         query.awaitTermination()
 
-    def read(self) -> DataFrame:
-        """The answer as of the last committed micro-batch."""
-        return self.store.read(ANSWER_TABLE)
+    def read(self, name: str = ANSWER_TABLE) -> DataFrame:
+        """Answer ``name`` as of the last committed micro-batch."""
+        return self.store.read(name)
