@@ -73,6 +73,7 @@ def test_filters(spark):
 
 
 def test_regex_filter_takes_pattern_characters_literally(spark):
+    # Made-up listings whose colours hold regular-expression characters.
     rows = [("r1", "x", "a+b", "2020-01-01 00:00:00"), ("r2", "x", "aab", "2020-01-01 00:00:00"),
             ("r3", "x", "Q\\E.*", "2020-01-01 00:00:00"), ("r4", "x", "(Blue) Suede", "2020-01-01 00:00:00")]
     clean = clean_catalog(edge_catalog(spark, rows))
@@ -104,6 +105,7 @@ def test_top_all_trimmed_and_folded(spark):
 
 
 def test_packed_and_unpacked_with_separators(spark):
+    # Made-up listings whose brands hold the packing separators.
     rows = [("p1", "A:B", "Red", "2020-01-01 01:00:00"), ("p2", "X|Y", "Red", "2020-01-01 02:00:00"),
             ("p3", "Plain", "Red", "2020-01-01 03:00:00"), ("p4", "Plain", "Red", "2020-01-01 04:00:00")]
     clean = clean_catalog(edge_catalog(spark, rows))
@@ -117,6 +119,7 @@ def test_packed_and_unpacked_with_separators(spark):
 
 
 def test_day_text_validation(spark):
+    # Made-up request arguments in the malformed shapes logs contain.
     texts = ["2016-05-31", "2016-5-31", " 2016-05-31", "2016-05-31 ", "2017-02-30", "", None,
              "09/04/2017", "20170409", "2017-04-09T00:00:00", "yesterday"]
     df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_day_text("t").alias("d"))
