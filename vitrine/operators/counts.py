@@ -99,34 +99,42 @@ def ranked_brand_rows(counts: DataFrame) -> DataFrame:
     return counts.select(F.row_number().over(w).cast("int").alias("pos"), "brand", "cnt")
 
 
-def brand_list_summary(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Default per-day summary: the day's ``[[brand, cnt], ...]`` JSON list.
+def brand_list_summary() -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """The default per-day summary: the day's ``[[brand, cnt], ...]`` JSON list.
 
-    Receives one day's counts (one row per brand), so the group is bounded by
-    the brands of a day, never by the rows of the catalogue.
+    Returned as a closure, which Spark ships to its Python workers by value,
+    so the workers need pandas but not this package.  The function receives
+    one day's counts (one row per brand), so its input is bounded by the
+    brands of a day, never by the rows of the catalogue.
     """
-    import json
 
-    # Python compares str by code point, the order the list promises.
-    ordered = pdf.sort_values(["cnt", "brand"], ascending=[False, True], kind="mergesort")
-    pairs = [[b, int(c)] for b, c in zip(ordered["brand"], ordered["cnt"])]
-    return pd.DataFrame(
-        {"day": [pdf["day"].iloc[0]], "brand_counts": [json.dumps(pairs, ensure_ascii=False)]}
-    )
+    def summarize(pdf: pd.DataFrame) -> pd.DataFrame:
+        import json
+
+        # Python compares str by code point, the order the list promises.
+        ordered = pdf.sort_values(["cnt", "brand"], ascending=[False, True], kind="mergesort")
+        pairs = [[b, int(c)] for b, c in zip(ordered["brand"], ordered["cnt"])]
+        return pd.DataFrame(
+            {"day": [pdf["day"].iloc[0]], "brand_counts": [json.dumps(pairs, ensure_ascii=False)]}
+        )
+
+    return summarize
 
 
 def summarize_days(
     counts: DataFrame,
-    summary: Callable[[pd.DataFrame], pd.DataFrame] = brand_list_summary,
+    summary: Callable[[pd.DataFrame], pd.DataFrame] | None = None,
     schema: str = "day date, brand_counts string",
 ) -> DataFrame:
-    """Apply a user summary to each day's counts (a grouped-map hook).
+    """Apply a per-day summary function to each day's counts (a grouped-map hook).
 
     The function sees a whole day's counts as one pandas frame, so its result
     cannot depend on partitioning.  It runs after the count aggregate, which
-    bounds each group by the number of brands that day.
+    bounds each group by the number of brands that day.  Without ``summary``
+    the day's JSON brand list is produced.
     """
-    return counts.groupBy("day").applyInPandas(summary, schema=schema)
+    fn = summary if summary is not None else brand_list_summary()
+    return counts.groupBy("day").applyInPandas(fn, schema=schema)
 
 
 def _regex_literal(text: str) -> str:
