@@ -156,3 +156,16 @@ def test_brand_counts_batch_lookup_brute_force(spark):
         assert (r["day"].isoformat() if r["day"] else None) == (arg if valid else None)
         assert r["found"] == (valid and arg in lists)
         assert (json.loads(r["brand_counts"]) if r["brand_counts"] else None) == (lists.get(arg) if valid else None)
+
+
+def test_brand_pairs_json_round_trip(spark):
+    from pyspark.sql import functions as F
+
+    from vitrine.functions import decode_brand_pairs
+    from vitrine.operators import counts as C
+
+    d = data_dir("odd")
+    lists = C.daily_brand_lists(C.daily_brand_counts(PD.clean_of(spark, d)))
+    back = C.brand_list_json(lists).select("day", decode_brand_pairs("brand_counts").alias("brands"))
+    assert back.exceptAll(lists).count() == 0 and lists.exceptAll(back).count() == 0
+    assert back.where(F.exists("brands", lambda p: p["cnt"].isNull())).count() == 0

@@ -6,6 +6,7 @@ from vitrine.functions.columns import (
     ITEM_JSON_OPTIONS,
     brand_pairs_json,
     color_key,
+    decode_brand_pairs,
     fold_case,
     item_struct,
     parse_day_text,
@@ -21,6 +22,7 @@ __all__ = [
     "ITEM_JSON_OPTIONS",
     "brand_pairs_json",
     "color_key",
+    "decode_brand_pairs",
     "fold_case",
     "item_struct",
     "parse_day_text",

@@ -129,3 +129,16 @@ def brand_pairs_json(pairs) -> Column:
             lambda p: F.array(p["brand"].cast("variant"), p["cnt"].cast("variant")),
         )
     )
+
+
+def decode_brand_pairs(text) -> Column:
+    """Parse ``[["brand", cnt], ...]`` back into ``array<struct<brand, cnt>>``.
+
+    The inverse of ``brand_pairs_json``: each inner array is read as text,
+    the count cast to a whole number (null when it is not one).
+    """
+    rows = F.from_json(_col(text), "array<array<string>>")
+    return F.transform(
+        rows,
+        lambda p: F.struct(p[0].alias("brand"), p[1].try_cast("bigint").alias("cnt")),
+    )
