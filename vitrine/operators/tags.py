@@ -79,9 +79,11 @@ def filter_exact(clean: DataFrame, color: str | None) -> DataFrame:
     """``id, colors`` once per token occurrence equal to ``color``.
 
     Case-sensitive and untrimmed; ``Blue,Blue`` gives two rows.  The colour
-    is a literal value, never spliced into SQL text.
+    is a literal value, never spliced into SQL text.  Rows without the tag
+    are dropped before their tokens are expanded.
     """
-    return tag_entries(clean).where(F.col("color") == F.lit(color)).select("id", "colors")
+    having = clean.where(F.array_contains(split_tags("colors"), F.lit(color)))
+    return tag_entries(having).where(F.col("color") == F.lit(color)).select("id", "colors")
 
 
 def filter_exact_distinct(clean: DataFrame, color: str | None) -> DataFrame:
@@ -143,13 +145,17 @@ def items_for_tag(clean: DataFrame, color: str | None, k: int = 10, ignore_case:
     own top k and only those reach the final merge.  An empty or missing
     colour matches nothing.
     """
-    entries = tag_entries(clean)
     if not color:
-        match = F.lit(False)
+        has, match = F.lit(False), F.lit(False)
     elif ignore_case:
-        match = fold_case("color") == fold_case(F.lit(color))
+        wanted = fold_case(F.lit(color))
+        has = F.exists(split_tags("colors"), lambda t: fold_case(t) == wanted)
+        match = fold_case("color") == wanted
     else:
+        has = F.array_contains(split_tags("colors"), F.lit(color))
         match = F.col("color") == F.lit(color)
+    # Rows without the tag are dropped before their tokens are expanded.
+    entries = tag_entries(clean.where(has))
     top = entries.where(match).orderBy(*_newest_first()).limit(k)
     w = Window.orderBy(*_newest_first())
     return top.select(
