@@ -20,6 +20,8 @@ UTC = datetime.timezone.utc
 SETTINGS = settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
 
 tag_text = st.text(alphabet=list("Bblue ,.+\\(*"), max_size=14)
+
+
 def maybe(s):
     return st.one_of(st.none(), s)
 
