@@ -34,20 +34,14 @@ def daily_brand_lists(counts: DataFrame) -> DataFrame:
     """``day, brands``: each day's counts as ``array<struct<brand, cnt>>``,
     largest first, ties by brand.
 
-    The array is sorted inside the aggregate (``array_sort``), so no global
-    sort or range shuffle runs before the regrouping.
+    The array is sorted inside the aggregate with the natural order of
+    ``struct(-cnt, brand)``, so no global sort or range shuffle runs before
+    the regrouping and no comparator is interpreted per comparison.
     """
     collected = counts.groupBy("day").agg(
-        F.collect_list(F.struct(F.col("brand"), F.col("cnt"))).alias("pairs")
-    )
-    ordered = F.array_sort(
-        "pairs",
-        lambda a, b: F.when(a["cnt"] > b["cnt"], -1)
-        .when(a["cnt"] < b["cnt"], 1)
-        .when(a["brand"] < b["brand"], -1)
-        .when(a["brand"] > b["brand"], 1)
-        .otherwise(0),
+        F.sort_array(F.collect_list(F.struct((-F.col("cnt")).alias("neg"), F.col("brand")))).alias("pairs")
     )
+    ordered = F.transform("pairs", lambda p: F.struct(p["brand"].alias("brand"), (-p["neg"]).alias("cnt")))
     return collected.select("day", ordered.cast(PAIR_TYPE).alias("brands"))
 
 
