@@ -116,3 +116,50 @@ def test_top_by_occurrence_equals_brute_force(spark, rows, before_space):
         want |= {(t, i + 1, h) for i, h in enumerate(hits)}
     got = G.top_items_all_tags_by_occurrence(clean, 10, not_before_space=before_space)
     assert {(r["color"], r["pos"], r["id"]) for r in got.collect()} == want
+
+
+request_colour = st.one_of(st.none(), st.sampled_from(["Blue", "Red", "", "Blue ", "BLUE", "Mauve", "Navy Blue"]))
+
+
+@SETTINGS
+@given(st.lists(row, min_size=1, max_size=20), st.lists(request_colour, min_size=1, max_size=12),
+       st.integers(min_value=1, max_value=4))
+def test_colour_fill_any_passes_same_store(spark, rows, asked, passes):
+    from vitrine.operators import color_store as S
+    from vitrine.session import new_run_dir
+
+    clean = clean_catalog(frame(spark, rows))
+    reqs = spark.createDataFrame([(i, "getItemsbyColor", a) for i, a in enumerate(asked)],
+                                 "request_id long, route string, arg string")
+    once = new_run_dir(spark, "prop-colors") + "/c"
+    S.fill_colors(spark, once, clean, S.requested_colors(reqs))
+    split = new_run_dir(spark, "prop-colors") + "/c"
+    for k in reversed(range(passes)):
+        S.fill_colors(spark, split, clean, S.requested_colors(reqs.where(F.col("request_id") % passes == k)))
+    S.fill_colors(spark, split, clean, S.requested_colors(reqs))
+    a, b = S.read_colors(spark, once), S.read_colors(spark, split)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert b.count() == len({x for x in asked if x})
+
+
+delivery_row = st.tuples(row, st.integers(min_value=0, max_value=3))
+
+
+@SETTINGS
+@given(st.lists(delivery_row, min_size=1, max_size=25), st.lists(st.integers(min_value=1, max_value=3), max_size=3))
+def test_refresh_equals_rebuild_for_any_split(spark, rows, steps):
+    from vitrine.operators.refresh import CatalogRefresh
+    from vitrine.session import new_run_dir
+
+    data = [(*r, f"d{k}", datetime.datetime(2020, 2, 1 + k, tzinfo=UTC)) for r, k in rows]
+    raw = spark.createDataFrame(
+        data, "id string, brand string, colors string, dateAdded timestamp, feedFile string, ingestedAt timestamp"
+    )
+    refresh = CatalogRefresh(spark, new_run_dir(spark, "prop-refresh"))
+    for n in steps:
+        refresh.merge(raw, max_deliveries=n)
+        refresh.compact()
+    refresh.merge(raw)
+    assert refresh.merge(raw) == 0
+    got, want = refresh.catalog_after(), clean_catalog(raw)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

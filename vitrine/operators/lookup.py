@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions import ITEM_JSON_OPTIONS, parse_day_text, split_tags
 
+# Route names as the request log records them.
 ROUTE_RECENT = "getRecentItem"
 ROUTE_BRANDS = "getBrandsCount"
 ROUTE_COLOR = "getItemsbyColor"
