@@ -213,7 +213,14 @@ def top_items_all_tags_by_occurrence(
     clean: DataFrame, k: int = 10, not_before_space: bool = False
 ) -> DataFrame:
     """For every tag, the first ``k`` clean rows whose colour text contains it
-    (optionally not followed by a space), each row once per tag."""
+    (optionally not followed by a space), each row once per tag.
+
+    A row can reach the same tag through several of its tokens, so (tag,
+    row) pairs are de-duplicated first; that shuffle is keyed by the pair and
+    stays balanced however common a tag is.  ``row_number`` then keeps its
+    partial limit before the shuffle by tag (``dense_rank`` would not get
+    one, sending every entry of a common tag to one task).
+    """
     vocab = tag_vocabulary(clean)
     contained = tag_containment(vocab, not_before_space=not_before_space)
     row_tokens = clean.select(
