@@ -27,6 +27,13 @@ def test_top_per_colour_limits_before_shuffle(spark):
     assert "WindowGroupLimit" in text and "Partial" in text
 
 
+def test_substring_top_per_colour_limits_before_shuffle(spark):
+    df = PK.top_items_all_colors_contains(spark, data_dir("sf0.001"))
+    df.collect()
+    text = df._jdf.queryExecution().executedPlan().toString()
+    assert "row_number" in text and "10, Partial" in text
+
+
 def test_single_colour_uses_take_ordered(spark):
     text = plan(PK.items_by_color(spark, data_dir("sf0.001")))
     assert "TakeOrderedAndProject" in text
