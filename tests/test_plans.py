@@ -28,10 +28,23 @@ def test_top_per_colour_limits_before_shuffle(spark):
 
 
 def test_substring_top_per_colour_limits_before_shuffle(spark):
-    df = PK.top_items_all_colors_contains(spark, data_dir("sf0.001"))
-    df.collect()
-    text = df._jdf.queryExecution().executedPlan().toString()
-    assert "row_number" in text and "10, Partial" in text
+    # With the row side too large to broadcast, as at scale, entries reach
+    # the per-colour window through an exchange, and the limit runs before it.
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        df = PK.top_items_all_colors_contains(spark, data_dir("sf0.001"))
+        df.collect()
+        text = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "row_number(), 10, Partial" in text
 
 
 def test_single_colour_uses_take_ordered(spark):
