@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions import survivor_order_key
 from vitrine.schema import SERVICE_COLUMNS
+from vitrine.session import shared_dir
 
 
 def project_service_columns(raw: DataFrame, columns: Sequence[str] = SERVICE_COLUMNS) -> DataFrame:
@@ -71,7 +72,10 @@ def with_row_identity(raw: DataFrame, name: str = "_row") -> DataFrame:
     try:
         return raw.withColumn(name, F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index")))
     except Exception:
-        tagged = raw.withColumn(name, F.struct(F.lit("").alias("file_path"), F.monotonically_increasing_id().alias("row_index")))
+        shared_dir(raw.sparkSession)
+        tagged = raw.withColumn(
+            name, F.struct(F.lit("").alias("file_path"), F.monotonically_increasing_id().alias("row_index"))
+        )
         return tagged.checkpoint(eager=True)
 
 

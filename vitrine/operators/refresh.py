@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from vitrine.operators.clean import drop_incomplete, survivors
 from vitrine.schema import SERVICE_COLUMNS
+from vitrine.session import shared_dir
 
 LOG_SCHEMA = "delivery string, seq bigint, first_ingested timestamp"
 BASE_LOG_SCHEMA = "path string, upto_seq bigint"
@@ -41,6 +42,7 @@ class CatalogRefresh:
                  arrival_col: str = "ingestedAt"):
         self.spark = spark
         self.root = root.rstrip("/")
+        shared_dir(spark)
         self.delivery_col = delivery_col
         self.arrival_col = arrival_col
 
