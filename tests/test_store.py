@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from vitrine.operators import color_store as S
 from vitrine.operators.clean import clean_catalog
-from vitrine.operators.refresh import CatalogRefresh
+from vitrine.operators.refresh import CatalogRefresh, as_of
 from vitrine.plans import colors as PK
 from vitrine.plans import days as PD
 from vitrine.plans import store as PS
@@ -94,6 +94,10 @@ def test_incremental_refresh_equals_rebuild_after_every_prefix(spark):
         assert same(refresh.catalog_after(k), clean_catalog(seen))
     assert refresh.compact() == total
     assert same(refresh.catalog_after(), clean_catalog(raw))
+    history = refresh.history()
+    for k in (1, 5, total // 2, total):
+        seen = raw.where(F.col("feedFile").isin(order[:k]))
+        assert same(as_of(history, k), clean_catalog(seen).select("id", "brand", "colors", "dateAdded"))
 
 
 def test_request_answers_agree_with_each_route(spark):

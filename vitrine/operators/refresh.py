@@ -16,7 +16,8 @@ Reading reduces every stored row, so reads grow with the number of merged
 deliveries.  ``compact`` writes the reduced survivors (nulls kept) of all
 deliveries up to a sequence number as a new base; later reads start from
 the newest base and add only deliveries merged after it.  Nothing is
-deleted, so the catalogue after any earlier delivery can still be read.
+deleted, so the catalogue after any earlier delivery can still be read, and
+``history`` gives the catalogue after every delivery as one table of spans.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vitrine.functions import survivor_order_key
 from vitrine.operators.clean import drop_incomplete, survivors
 from vitrine.schema import SERVICE_COLUMNS
 from vitrine.session import shared_dir
@@ -154,3 +156,40 @@ class CatalogRefresh:
         self.spark.range(1).select(F.lit(path).alias("path"), F.lit(int(upto)).cast("bigint").alias("upto_seq")) \
             .write.mode("append").parquet(self.base_log_path)
         return int(upto)
+
+    def history(self) -> DataFrame:
+        """``id, from_seq, to_seq, brand, colors, dateAdded``: the published
+        catalogue after every merged delivery, in one table.
+
+        A row is the id's clean row for deliveries ``from_seq <= s < to_seq``
+        (``to_seq`` null while current); spans where the id's survivor has a
+        null are absent, as the id is then absent from the catalogue.  The
+        survivor after each delivery is a running minimum over the id's
+        per-delivery survivors, whose number is bounded by the deliveries.
+        """
+        rows = self.merged().join(self.log().select("delivery", "seq"), "delivery").drop("delivery")
+        order = survivor_order_key("dateAdded", "brand", "colors")
+        candidate = F.struct(order.alias("o"), F.struct("brand", "colors", "dateAdded").alias("row"))
+        by_seq = Window.partitionBy("id").orderBy("seq")
+        running = rows.select(
+            "id", "seq",
+            F.min(candidate).over(by_seq.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("best"),
+        )
+        changes = running.withColumn("prev", F.lag("best").over(by_seq)).where(
+            F.col("prev").isNull() | (F.col("prev") != F.col("best"))
+        )
+        spans = changes.select(
+            "id",
+            F.col("seq").alias("from_seq"),
+            F.lead("seq").over(by_seq).alias("to_seq"),
+            F.col("best.row.brand").alias("brand"),
+            F.col("best.row.colors").alias("colors"),
+            F.col("best.row.dateAdded").alias("dateAdded"),
+        )
+        return drop_incomplete(spans, ["id", "brand", "colors", "dateAdded"])
+
+
+def as_of(history: DataFrame, seq: int) -> DataFrame:
+    """The catalogue after delivery ``seq`` from a ``history`` table."""
+    live = (F.col("from_seq") <= seq) & (F.col("to_seq").isNull() | (F.col("to_seq") > seq))
+    return history.where(live).select(*SERVICE_COLUMNS)
