@@ -146,3 +146,23 @@ def test_results_do_not_depend_on_partitioning(spark):
     one = clean_catalog(raw.coalesce(1))
     many = clean_catalog(raw.repartition(7, F.rand(seed=3)))
     assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+
+
+def test_misses_give_empty_typed_answers(spark):
+    from vitrine.operators import lookup as Q
+
+    clean = clean_catalog(edge_catalog(spark))
+    latest = L.latest_per_day(clean)
+    counts = C.daily_brand_counts(clean)
+    lists = C.daily_brand_lists(counts)
+    for text in ("1999-01-01", "2020-1-01", " 2020-01-01", "", None, "2020-02-30"):
+        assert Q.recent_item(latest, text).count() == 0
+        assert Q.brand_rows_for_day(counts, text).count() == 0
+        assert Q.brand_rows_from_list(lists, text).count() == 0
+    assert Q.recent_item(latest, "2020-01-01").columns == ["id", "brand", "colors"]
+    # Made-up colour requests: unknown, empty, and holding a quote or comma.
+    for color in ("Mauve", "", 'Blue"', "Blue,Red", None):
+        assert G.items_for_tag(clean, color).count() == 0
+    assert G.items_for_tag(clean, "Mauve").columns == ["pos", "id", "brand", "colors", "dateAdded"]
+    ranked = Q.brand_rows_from_list(lists, "2020-01-01").orderBy("pos").collect()
+    assert [(r["pos"], r["brand"], r["cnt"]) for r in ranked] == [(1, "Acme", 2), (2, "Bolt", 1)]
