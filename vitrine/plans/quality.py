@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.operators.clean import project_service_columns, survivors
+from vitrine.operators.tags import tag_entries
 from vitrine.plans.catalog import CLEAN_CATALOG_CTES, catalog, clean_of
 
 BRAND_SPELLING_VARIANTS_SQL = CLEAN_CATALOG_CTES + """,
@@ -80,3 +81,28 @@ def late_rows_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
         F.floor(F.max("delay") / F.lit(LATE_AFTER_SECONDS)).cast("bigint").alias("max_delay_days"),
         F.count(F.when(F.col("survives"), 1)).alias("surviving_rows"),
     )
+
+
+TOP_BRANDS_PER_COLOUR_SQL = CLEAN_CATALOG_CTES + """,
+pairs AS (SELECT DISTINCT c.id, c.brand, t.color
+  FROM clean c, unnest(string_split(c.colors, ',')) AS t(color) WHERE t.color <> ''),
+counted AS (SELECT color, brand, count(*) AS items FROM pairs GROUP BY color, brand)
+SELECT color, CAST(row_number() OVER (PARTITION BY color ORDER BY items DESC, brand) AS INTEGER) AS pos,
+  brand, items
+FROM counted QUALIFY pos <= 5
+"""
+
+
+def top_brands_per_colour(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """For every colour token, the ``k`` brands with the most clean items
+    carrying it: ``color, pos, brand, items``, ties by brand.
+
+    Each item counts once per colour.  The (colour, brand) counts combine
+    map-side, and the per-colour ranking keeps its partial limit before the
+    shuffle, so a colour carried by a third of all items stays cheap.
+    """
+    entries = tag_entries(clean_of(spark, data_dir), distinct_per_row=True)
+    counted = entries.groupBy("color", "brand").agg(F.count(F.lit(1)).alias("items"))
+    w = Window.partitionBy("color").orderBy(F.desc("items"), F.asc("brand"))
+    ranked = counted.withColumn("pos", F.row_number().over(w).cast("int")).where(F.col("pos") <= k)
+    return ranked.select("color", "pos", "brand", "items")
