@@ -129,3 +129,21 @@ def test_request_answers_agree_with_each_route(spark):
             assert got["found"] == (r["n_items"] > 0)
         else:
             assert got["found"] and got["answer"] is None
+
+
+def test_colour_store_compaction_keeps_answers(spark):
+    d = data_dir(FOLDER)
+    clean = clean_catalog(spark.read.parquet(d + "/catalog_rows.parquet"))
+    requests = spark.read.parquet(d + "/api_requests.parquet")
+    store = ResultStore.create(spark, "test-compact")
+    halves = [requests.where(F.col("request_id") % 2 == k) for k in (0, 1)]
+    S.fill_colors(spark, S.colors_path(store), clean, S.requested_colors(halves[0]))
+    before = S.read_colors(spark, S.colors_path(store))
+    old = S.colors_path(store)
+    new = S.compact_colors(store)
+    assert new != old and S.colors_path(store) == new
+    assert same(S.read_colors(spark, new), before)
+    S.fill_colors(spark, S.colors_path(store), clean, S.requested_colors(requests))
+    once = new_run_dir(spark, "test-colors") + "/colors"
+    S.fill_colors(spark, once, clean, S.requested_colors(requests))
+    assert same(S.read_colors(spark, S.colors_path(store)), S.read_colors(spark, once))
