@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from tests.conftest import data_dir
 from vitrine.plans import catalog as PC
 from vitrine.plans import colors as PK
@@ -76,7 +78,12 @@ def test_day_filter_prunes_partitions(spark):
     store = ResultStore.create(spark, "test-by-day")
     dated = PC.clean_products_by_day(spark, data_dir("sf0.001"))
     store.publish("clean", dated, partition_by="day")
-    df = read_clean_by_day(store, datetime.date(2016, 5, 31))
-    text = df._jdf.queryExecution().executedPlan().toString()
+    day = dated.groupBy("day").count().orderBy("count", "day", ascending=[False, True]).first()["day"]
+    whole = read_clean_by_day(store).where(F.col("day") == F.lit(day))
+    text = whole._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(day" in text
-    assert df.count() == dated.where("day = DATE'2016-05-31'").count()
+    one = read_clean_by_day(store, day)
+    assert one.inputFiles() and all(f"day={day.isoformat()}" in f for f in one.inputFiles())
+    assert sorted(one.collect()) == sorted(whole.collect())
+    assert one.count() == dated.where(F.col("day") == F.lit(day)).count() > 0
+    assert read_clean_by_day(store, datetime.date(1999, 1, 1)).count() == 0

@@ -123,9 +123,18 @@ def clean_products_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_clean_by_day(store: ResultStore, day=None) -> DataFrame:
-    """Read the day-divided clean table; ``day`` (a date) prunes to one folder."""
+    """Read the day-divided clean table, or with ``day`` (a date) one day of it.
+
+    A one-day read names that day's folder (with ``basePath`` so ``day``
+    stays a column), so only that folder is listed and read; a day with no
+    rows gives an empty table.
+    """
     schema = "id string, brand string, colors string, dateAdded timestamp, day date"
-    df = store.read("clean", schema=schema)
-    if day is not None:
-        df = df.where(F.col("day") == F.lit(day))
-    return df
+    if day is None:
+        return store.read("clean", schema=schema)
+    base = store.current_path("clean")
+    reader = store.spark.read.schema(schema).option("basePath", base)
+    try:
+        return reader.parquet(f"{base}/day={day.isoformat()}")
+    except Exception:
+        return store.spark.createDataFrame([], schema)
