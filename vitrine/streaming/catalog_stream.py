@@ -68,12 +68,17 @@ class AnswerStream:
         finally:
             clean.unpersist()
 
-    def start(self, rows: DataFrame, available_now: bool = True) -> StreamingQuery:
+    def start(
+        self, rows: DataFrame, available_now: bool = True, processing_time: str | None = None
+    ) -> StreamingQuery:
         """Start maintaining the answer over the streaming ``rows``.
 
         With ``available_now`` the query processes everything that has
         landed, in as many micro-batches as the source allows, and stops;
-        otherwise it keeps running until stopped.
+        otherwise it keeps running until stopped, starting a micro-batch
+        every ``processing_time`` (for example ``"10 minutes"``) when given.
+        Each micro-batch republishes from the whole survivor table, so
+        spacing triggers bounds that cost on a large catalogue.
         """
         current = survivors(project_service_columns(rows))
         writer = (
@@ -83,6 +88,8 @@ class AnswerStream:
         )
         if available_now:
             writer = writer.trigger(availableNow=True)
+        elif processing_time:
+            writer = writer.trigger(processingTime=processing_time)
         return writer.start()
 
     def run_available(self, rows: DataFrame) -> None:
