@@ -1,9 +1,10 @@
 """Find benchmark items in documents by SimHash windows and exact similarity.
 
 A document window as long as an item is compared with the items of that length.
-Windows start where a document shares a word shingle with an item, in line with
-it there: without a shared shingle the final similarity would be zero, so no
-match is lost.  Fingerprints of windows and items within ``RADIUS`` bits agree in
+Documents are cut into short runs of words, and a window is placed wherever an
+item has such a run at any offset.  Two texts as similar as a match must share
+a stretch of nearly twice a run's length, which holds a whole run wherever the
+cuts fall, so no match is lost.  Fingerprints of windows and items within ``RADIUS`` bits agree in
 one of ``RADIUS + 1`` blocks of bits, on which they are joined.  What is within
 the radius is then verified by the exact similarity of its weighted shingles.
 
@@ -29,20 +30,12 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
-def _shingles(words: str) -> Column:
-    """A hash of every ``SHINGLE_WORDS`` consecutive words; empty for shorter texts."""
-    parts = ", ".join(f"{words}[i + {k}]" for k in range(SHINGLE_WORDS))
+def _runs(words: str, length: int = SHINGLE_WORDS, step: int = 1) -> Column:
+    """A hash of every ``length`` words, ``step`` apart; empty for shorter texts."""
+    parts = ", ".join(f"{words}[i + {k}]" for k in range(length))
     return F.expr(
-        f"if(size({words}) < {SHINGLE_WORDS}, array(), transform("
-        f"sequence(0, size({words}) - {SHINGLE_WORDS}), i -> xxhash64({parts})))"
-    )
-
-
-def _fingerprint(words: str) -> Column:
-    """64-bit SimHash: a bit is 1 if most of the words' hashes have it."""
-    return F.expr(
-        f"aggregate(sequence(0, 63), 0L, (print, b) -> print | shiftleft(if(2 * size(filter("
-        f"transform({words}, w -> xxhash64(w)), h -> getbit(h, b) = 1)) > size({words}), 1L, 0L), b))"
+        f"if(size({words}) < {length}, array(), transform("
+        f"sequence(0, size({words}) - {length}, {step}), i -> xxhash64({parts})))"
     )
 
 
@@ -54,11 +47,35 @@ def _weighted(shingles: str) -> Column:
     )
 
 
+def _once(df: DataFrame, *keep: str, **columns: Column) -> DataFrame:
+    """``df`` with ``columns`` worked out once a row.
+
+    In a plain projection Spark would copy them into the lambdas that use them
+    next, and so repeat them for every element.
+    """
+    row = F.struct(*(c.alias(name) for name, c in columns.items()))
+    return df.select(*keep, F.inline(F.array(row)))
+
+
 def _signed(df: DataFrame, *keep: str) -> DataFrame:
-    """Adds the fingerprint and the weighted shingles of the column ``words``."""
-    return df.withColumn("shingles", _shingles("words")).select(
-        *keep, _fingerprint("words").alias("print"), _weighted("shingles").alias("shingles")
+    """``print``, the 64-bit SimHash of the column ``words``, and its weighted ``shingles``.
+
+    A bit of the fingerprint is 1 if most words' hashes have it.  Every sixteenth
+    bit is counted in one number, in lanes of 16 bits.
+    """
+    counts = (
+        f"aggregate(hashes, 0L, (n, h) -> n + (shiftrightunsigned(h, {k}) & {0x0001000100010001}L))"
+        for k in range(16)
+    )
+    count = "shiftrightunsigned(lanes[b % 16], 16 * int(b / 16)) & 65535L"
+    bits = F.expr(
+        "aggregate(sequence(0, 63), 0L, (print, b) -> print | "
+        f"if(2 * ({count}) > size, shiftleft(1L, b), 0L))"
     )
+    hashed = _once(df, *keep, hashes=F.expr("transform(words, w -> xxhash64(w))"), runs=_runs("words"))
+    lanes = F.expr(f"array({', '.join(counts)})")
+    counted = _once(hashed, *keep, lanes=lanes, size=F.size("hashes"), shingles=_weighted("runs"))
+    return _once(counted, *keep, print=bits, shingles=F.col("shingles"))
 
 
 def _blocks() -> Column:
@@ -91,24 +108,30 @@ def benchmark_matches(
         .where(F.size("words") >= SHINGLE_WORDS)
         .withColumn("length", F.size("words"))
     )
+    shortest = items.agg(F.min("length")).first()[0] or SHINGLE_WORDS
+    run = min(SHINGLE_WORDS, (shortest + 1) // 2)
     anchors = (
-        items.select("length", F.posexplode(_shingles("words")).alias("offset", "shingle"))
+        items.select("length", F.posexplode(_runs("words", run)).alias("offset", "run"))
         .distinct()
         .checkpoint()
     )
-    texts = docs.select(F.col(id_col).alias("id"), words_of(F.col(text_col)).alias("words"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    cut = texts.select("id", words_of(F.col("text")).alias("words"))
+    start = F.col("at") * run - F.col("offset")
     starts = (
-        texts.select("id", F.posexplode(_shingles("words")).alias("at", "shingle"))
-        .join(hint_by_size(anchors), "shingle")
-        .select("id", "length", F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start"))
+        cut.select("id", F.posexplode(_runs("words", run, run)).alias("at", "run"))
+        .join(hint_by_size(anchors), "run")
+        .select("id", "length", F.greatest(start, F.lit(0)).alias("start"))
         .distinct()
         .checkpoint()
     )
-    windows = texts.join(hint_by_size(starts), "id").select(
+    places = starts.groupBy("id").agg(F.collect_list(F.struct("start", "length")).alias("places"))
+    held = _once(texts.join(hint_by_size(places), "id"), "id", "places", words=words_of(F.col("text")))
+    windows = held.select("id", "words", F.inline("places")).select(
         "id", "start", "length", F.expr("slice(words, start + 1, length)").alias("words")
     )
     windows = _signed(windows, "id", "start", "length").checkpoint()
-    known = _signed(items, "item", "length").withColumnsRenamed(
+    known = _signed(items, "item", "length").checkpoint().withColumnsRenamed(
         {"print": "item_print", "shingles": "item_shingles"}
     )
     item_blocks = known.withColumn("print", F.col("item_print")).select("*", _blocks()).drop("print")
