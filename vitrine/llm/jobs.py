@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import bpe, decontaminate, exact_dedup, language, simhash_dedup
+from vitrine.llm import (
+    bpe,
+    decontaminate,
+    exact_dedup,
+    language,
+    licenses,
+    page_text,
+    personal_data,
+    simhash_dedup,
+    token_counts,
+)
 
 SIMHASH_WORDS = 3
 SIMHASH_BITS = 2
@@ -46,3 +56,23 @@ def similar_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every document, its fingerprint and its group of near duplicates."""
     documents = _table(spark, sf_dir, "documents")
     return simhash_dedup.near_duplicates(documents, shingle=SIMHASH_WORDS, radius=SIMHASH_BITS)
+
+
+def page_main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article text of every page."""
+    return page_text.page_texts(_table(spark, sf_dir, "pages"))
+
+
+def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licence statements of every document."""
+    return licenses.license_statements(_table(spark, sf_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data in every document."""
+    return personal_data.find_personal_data(_table(spark, sf_dir, "documents"))
+
+
+def token_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words and tokens of every document."""
+    return token_counts.count_tokens(_table(spark, sf_dir, "documents"))
