@@ -61,7 +61,8 @@ def pattern_spans(text: str) -> Iterator[Span]:
             yield "email", start, end
         at = text.find("@", max(at + 1, end))
     for m in IP.finditer(text):
-        if all(len(p := p.lstrip("0")) <= 3 and int(p or 0) <= 255 for p in m[0].split(".")):
+        parts = [p.lstrip("0") for p in m[0].split(".")]
+        if all(len(p) <= 3 and int(p or 0) <= 255 for p in parts):
             yield "ip", *m.span()
     for m in CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "") if len(m[0]) < 40 else ""

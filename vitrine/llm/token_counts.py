@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from vitrine.llm.batches import map_columns
 
 WORD_START = "\N{LOWER ONE EIGHTH BLOCK}"
-NODES_KEPT = 400_000  # about 100 MB in a worker
+NODES_KEPT = 1_000_000  # about 200 MB in a worker
 UNKNOWN_BYTE = -15.0  # score of a byte of a character that no piece has
 
 
@@ -37,55 +37,56 @@ def read_pieces(path: str) -> dict[str, float]:
     return {model.id_to_piece(i): -math.log(k) - total for k, i in enumerate(ranked, 2)}
 
 
-class Node(dict):
-    """Children by character, with the best score and token count of the prefix."""
-
-    __slots__ = ("count", "score")
-
-    def __init__(self, score: float, count: int):
-        self.score, self.count = score, count
-
-
 class WordCounts(dict):
-    """Word -> number of tokens."""
+    """Word -> number of tokens.
+
+    The trie is one table of (node, character) -> node, with the best score and
+    token count of every node's prefix in two lists; node 0 is the empty prefix.
+    """
 
     def __init__(self, pieces: dict[str, float]):
-        self.pieces = pieces
-        self.longest = max(map(len, pieces), default=1)
-        self.root, self.nodes = Node(0.0, 0), 0
+        #: Scores of all pieces, and minus infinity for what only ends a piece.
+        self.endings = {p[k:]: -math.inf for p in pieces for k in range(1, len(p))} | pieces
+        self.forget()
+
+    def forget(self) -> None:
+        self.clear()
+        self.children: dict[int, int] = {}
+        self.scores, self.counts = [0.0], [0]
 
     def __missing__(self, word: str) -> int:
         """Walks down the trie and scores only prefixes that are new."""
         spelled = WORD_START + word
-        path = [self.root]  # the last nodes, as many as the longest piece has characters
+        node, path = 0, [0]
         for end, character in enumerate(spelled, 1):
-            node = path[-1].get(character)
+            key = node << 21 | ord(character)
+            node = self.children.get(key)
             if node is None:
-                node = path[-1][character] = self.extend(path, spelled, end)
-                self.nodes += 1
+                node = self.children[key] = self.extend(path, spelled, end)
             path.append(node)
-            if len(path) > self.longest:
-                del path[0]
-        self[word] = path[-1].count
-        return path[-1].count
+        self[word] = self.counts[node]
+        return self.counts[node]
 
-    def extend(self, path: list[Node], spelled: str, end: int) -> Node:
-        """The node of the prefix up to ``end``: its best last piece after the nodes before."""
+    def extend(self, path: list[int], spelled: str, end: int) -> int:
+        """A node for the prefix up to ``end``: its best last piece after the nodes before."""
         width = len(spelled[end - 1].encode())
-        best, count = path[-1].score + width * UNKNOWN_BYTE, path[-1].count + width
-        for length in range(1, len(path) + 1):
-            score = self.pieces.get(spelled[end - length : end])
-            if score is not None and path[-length].score + score > best:
-                best, count = path[-length].score + score, path[-length].count + 1
-        return Node(best, count)
+        best, last = self.scores[path[-1]] + width * UNKNOWN_BYTE, path[-1]
+        for length in range(1, end + 1):
+            score = self.endings.get(spelled[end - length : end])
+            if score is None:
+                break
+            if self.scores[path[-length]] + score > best:
+                best, last, width = self.scores[path[-length]] + score, path[-length], 1
+        self.scores.append(best)
+        self.counts.append(self.counts[last] + width)
+        return len(self.scores) - 1
 
     def total(self, text: str) -> tuple[int, int]:
         """Number of words and of tokens of a text."""
         words = text.split()
         tokens = sum(map(self.__getitem__, words))
-        if self.nodes > NODES_KEPT:
-            self.clear()
-            self.root, self.nodes = Node(0.0, 0), 0
+        if len(self.scores) > NODES_KEPT:
+            self.forget()
         return len(words), tokens
 
 
