@@ -37,6 +37,10 @@ def test_article_without_its_surroundings():
     assert main_text(page_lines(html), []) == "A & B\nOne two three\ncafé — 1 < 2"
 
 
+def test_page_that_breaks_off():
+    assert main_text(page_lines("<article><p>One &amp</p><p>Two</p><p cla"), []) == "One &\nTwo"
+
+
 def test_pages_of_hosts(spark):
     rows = []
     for k in range(40):

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.batches import map_columns
+from vitrine.llm.sizes import hint_by_size
 from vitrine.session import shared_dir
 
 SAMPLE_ROWS = 5_000  # most labelled rows that the likelihoods are fitted on
@@ -184,4 +185,4 @@ def identify_languages(
         }
 
     schema = f"id {kind}, language string, confidence double, accepted boolean"
-    return map_columns(scored.join(hosts, "host", "left"), fuse, schema).withColumnRenamed("id", id_col)
+    return map_columns(scored.join(hint_by_size(hosts), "host", "left"), fuse, schema).withColumnRenamed("id", id_col)

@@ -100,8 +100,12 @@ class _Lines(HTMLParser):
 
 def page_lines(html: str | None) -> list[Line]:
     """The text lines of a page in order."""
+    html = html or ""
+    last = html.rfind("<")
+    if last >= 0 and html.find(">", last) < 0 and html[last + 1 : last + 2].strip(" \n="):
+        html = html[:last]  # a tag that the page breaks off in
     parser = _Lines()
-    parser.feed(html or "")
+    parser.feed(html)
     parser.close()
     parser.end_line()
     return parser.lines
