@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,7 +72,7 @@ def with_row_identity(raw: DataFrame, name: str = "_row") -> DataFrame:
     """
     try:
         return raw.withColumn(name, F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index")))
-    except Exception:
+    except AnalysisException:  # not a file scan
         shared_dir(raw.sparkSession)
         tagged = raw.withColumn(
             name, F.struct(F.lit("").alias("file_path"), F.monotonically_increasing_id().alias("row_index"))

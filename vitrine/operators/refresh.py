@@ -31,6 +31,7 @@ from vitrine.functions import survivor_order_key
 from vitrine.operators.clean import drop_incomplete, survivors
 from vitrine.schema import SERVICE_COLUMNS
 from vitrine.session import shared_dir
+from vitrine.sources.tables import read_or_empty
 
 LOG_SCHEMA = "delivery string, seq bigint, first_ingested timestamp"
 BASE_LOG_SCHEMA = "path string, upto_seq bigint"
@@ -61,16 +62,10 @@ class CatalogRefresh:
         return f"{self.root}/bases"
 
     def log(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except Exception:
-            return self.spark.createDataFrame([], LOG_SCHEMA)
+        return read_or_empty(self.spark, self.log_path, LOG_SCHEMA)
 
     def merged(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(MERGED_SCHEMA).parquet(self.merged_path)
-        except Exception:
-            return self.spark.createDataFrame([], MERGED_SCHEMA)
+        return read_or_empty(self.spark, self.merged_path, MERGED_SCHEMA)
 
     def pending(self, raw: DataFrame) -> DataFrame:
         """``delivery, first_ingested`` of deliveries not merged yet.
@@ -113,10 +108,7 @@ class CatalogRefresh:
         return n
 
     def _newest_base(self, upto_seq: int | None):
-        try:
-            bases = self.spark.read.schema(BASE_LOG_SCHEMA).parquet(self.base_log_path)
-        except Exception:
-            return None
+        bases = read_or_empty(self.spark, self.base_log_path, BASE_LOG_SCHEMA)
         if upto_seq is not None:
             bases = bases.where(F.col("upto_seq") <= upto_seq)
         row = bases.orderBy(F.desc("upto_seq")).limit(1).collect()

@@ -82,13 +82,17 @@ def filter_exact(clean: DataFrame, color: str | None) -> DataFrame:
     is a literal value, never spliced into SQL text.  Rows without the tag
     are dropped before their tokens are expanded.
     """
-    having = clean.where(F.array_contains(split_tags("colors"), F.lit(color)))
+    having = filter_exact_distinct(clean, color).select("id", "colors")
     return tag_entries(having).where(F.col("color") == F.lit(color)).select("id", "colors")
 
 
 def filter_exact_distinct(clean: DataFrame, color: str | None) -> DataFrame:
-    """``id, colors`` once per row having ``color`` as an exact token."""
-    return clean.where(F.array_contains(split_tags("colors"), F.lit(color))).select("id", "colors")
+    """``id, colors`` once per row having ``color`` as an exact token.
+
+    Neither a missing nor an empty colour is a token; both give no rows.
+    """
+    wanted = F.lit(color or None).cast("string")
+    return clean.where(F.array_contains(split_tags("colors"), wanted)).select("id", "colors")
 
 
 def filter_contains(clean: DataFrame, color: str | None) -> DataFrame:

@@ -17,7 +17,7 @@ from vitrine.operators.latest import with_day
 from vitrine.session import use_utc
 from vitrine.sources.json_items import items_from_json, items_to_json
 from vitrine.sources.store import ResultStore
-from vitrine.sources.tables import read_table
+from vitrine.sources.tables import read_or_empty, read_table
 
 CATALOG = "catalog_rows"
 
@@ -133,8 +133,4 @@ def read_clean_by_day(store: ResultStore, day=None) -> DataFrame:
     if day is None:
         return store.read("clean", schema=schema)
     base = store.current_path("clean")
-    reader = store.spark.read.schema(schema).option("basePath", base)
-    try:
-        return reader.parquet(f"{base}/day={day.isoformat()}")
-    except Exception:
-        return store.spark.createDataFrame([], schema)
+    return read_or_empty(store.spark, f"{base}/day={day.isoformat()}", schema, base_path=base)

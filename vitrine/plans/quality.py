@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vitrine.operators.clean import project_service_columns, survivors
+from vitrine.functions import survivor_order_key
 from vitrine.operators.tags import tag_entries
 from vitrine.plans.catalog import CLEAN_CATALOG_CTES, catalog, clean_of
 
@@ -41,46 +41,45 @@ LATE_AFTER_SECONDS = 86400
 
 LATE_ROWS_BY_DELIVERY_SQL = """
 WITH survivors AS (
-  SELECT id, brand, colors, dateAdded, row_number() OVER (PARTITION BY id
-    ORDER BY dateAdded DESC NULLS LAST, brand ASC NULLS LAST, colors ASC NULLS LAST) AS rn
+  SELECT feedFile, row_number() OVER (PARTITION BY id ORDER BY dateAdded DESC NULLS LAST,
+    brand ASC NULLS LAST, colors ASC NULLS LAST, feedFile) AS rn
   FROM catalog_rows),
-winners AS (SELECT DISTINCT id, brand, colors, dateAdded FROM survivors WHERE rn = 1)
-SELECT feedFile AS delivery, count(*) AS rows,
+kept AS (SELECT feedFile, count(*) AS n FROM survivors WHERE rn = 1 GROUP BY feedFile)
+SELECT c.feedFile AS delivery, count(*) AS rows,
   count(*) FILTER (WHERE epoch(ingestedAt) - epoch(dateAdded) > 86400) AS late_rows,
   CAST(floor(max(epoch(ingestedAt) - epoch(dateAdded)) / 86400) AS BIGINT) AS max_delay_days,
-  count(*) FILTER (WHERE EXISTS (SELECT 1 FROM winners w WHERE w.id = c.id
-    AND w.brand IS NOT DISTINCT FROM c.brand AND w.colors IS NOT DISTINCT FROM c.colors
-    AND w.dateAdded IS NOT DISTINCT FROM c.dateAdded)) AS surviving_rows
-FROM catalog_rows c GROUP BY feedFile
+  coalesce(max(k.n), 0) AS surviving_rows
+FROM catalog_rows c LEFT JOIN kept k USING (feedFile) GROUP BY c.feedFile
 """
 
 
 def late_rows_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery file: rows, rows that arrived more than a day after they
-    were added, the longest delay in whole days, and rows equal to their
-    id's survivor.
+    were added, the longest delay in whole days, and surviving rows.
 
     Late rows are kept by every job (a newer late row still wins its id);
-    this report shows where they come from.  One aggregate per delivery and
-    one join with the per-id survivors, both combining map-side.
+    this report shows where they come from.  Every id has one surviving row;
+    of equal copies in several deliveries, the first delivery by name counts.
     """
-    raw = catalog(spark, data_dir)
+    return deliveries_report(catalog(spark, data_dir))
+
+
+def deliveries_report(raw: DataFrame) -> DataFrame:
+    """The report of :func:`late_rows_by_delivery` over catalogue rows."""
     delay = F.unix_seconds("ingestedAt") - F.unix_seconds("dateAdded")
-    kept = survivors(project_service_columns(raw)).select(
-        F.col("id").alias("s_id"), *[F.col(c).alias(f"s_{c}") for c in ("brand", "colors", "dateAdded")]
-    )
-    same = raw["id"] == kept["s_id"]
-    for c in ("brand", "colors", "dateAdded"):
-        same = same & raw[c].eqNullSafe(kept[f"s_{c}"])
-    marked = raw.join(kept, raw["id"] == kept["s_id"], "left").select(
-        "feedFile", delay.alias("delay"), F.coalesce(same, F.lit(False)).alias("survives")
+    order = survivor_order_key("dateAdded", "brand", "colors")
+    kept = (
+        raw.groupBy("id")
+        .agg(F.min(F.struct(order.alias("order"), F.col("feedFile").alias("delivery"))).alias("best"))
+        .groupBy("best.delivery")
+        .agg(F.count(F.lit(1)).alias("surviving_rows"))
     )
-    return marked.groupBy(F.col("feedFile").alias("delivery")).agg(
+    totals = raw.groupBy(F.col("feedFile").alias("delivery")).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(F.col("delay") > LATE_AFTER_SECONDS, 1)).alias("late_rows"),
-        F.floor(F.max("delay") / F.lit(LATE_AFTER_SECONDS)).cast("bigint").alias("max_delay_days"),
-        F.count(F.when(F.col("survives"), 1)).alias("surviving_rows"),
+        F.count(F.when(delay > LATE_AFTER_SECONDS, 1)).alias("late_rows"),
+        F.floor(F.max(delay) / F.lit(LATE_AFTER_SECONDS)).cast("bigint").alias("max_delay_days"),
     )
+    return totals.join(kept, "delivery", "left").na.fill(0, ["surviving_rows"])
 
 
 TOP_BRANDS_PER_COLOUR_SQL = CLEAN_CATALOG_CTES + """,

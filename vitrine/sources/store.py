@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.session import new_run_dir
+from vitrine.sources.tables import read_or_empty
 
 _LOG = "_commits"
+_LOG_SCHEMA = "table_name string, version string, path string"
 
 
 class ResultStore:
@@ -27,7 +29,6 @@ class ResultStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._committed: dict[str, str] = {}
 
     @classmethod
     def create(cls, spark: SparkSession, name: str = "store") -> "ResultStore":
@@ -73,21 +74,14 @@ class ResultStore:
             F.lit(name).alias("table_name"), F.lit(version).alias("version"), F.lit(path).alias("path")
         )
         commit.coalesce(1).write.mode("append").parquet(f"{self.root}/{_LOG}")
-        self._committed[name] = path
         return path
 
     def current_path(self, name: str) -> str | None:
         """Path of the newest committed version of ``name``, or None.
 
-        Versions this object committed itself are known without reading the
-        log; otherwise the log is read (another writer may have published).
+        Reads the log each time, since another writer may have published.
         """
-        if name in self._committed:
-            return self._committed[name]
-        try:
-            log = self.spark.read.parquet(f"{self.root}/{_LOG}")
-        except Exception:
-            return None
+        log = read_or_empty(self.spark, f"{self.root}/{_LOG}", _LOG_SCHEMA)
         row = (
             log.where(F.col("table_name") == name)
             .orderBy(F.desc("version"))
