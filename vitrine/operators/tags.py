@@ -219,18 +219,21 @@ def top_items_all_tags_by_occurrence(
     """For every tag, the first ``k`` clean rows whose colour text contains it
     (optionally not followed by a space), each row once per tag.
 
-    A row can reach the same tag through several of its tokens, so (tag,
-    row) pairs are de-duplicated first; that shuffle is keyed by the pair and
-    stays balanced however common a tag is.  ``row_number`` then keeps its
-    partial limit before the shuffle by tag (``dense_rank`` would not get
-    one, sending every entry of a common tag to one task).
+    A row among the first ``k`` of a tag is also among the first ``k`` of the
+    token in which the tag occurs, so the rows are limited per token before
+    they meet the tags; that limit has a partial step before its shuffle.  A
+    row can still reach a tag through several tokens, so the few (tag, row)
+    pairs left are de-duplicated before the final ranking.
     """
     vocab = tag_vocabulary(clean)
     contained = tag_containment(vocab, not_before_space=not_before_space)
     row_tokens = clean.select(
         "id", "dateAdded", F.explode(F.array_distinct(split_tags("colors"))).alias("token")
     ).where(F.col("token") != "")
-    entries = row_tokens.join(contained, "token").select("color", "id", "dateAdded").distinct()
+    newest = top_k_per_tag(row_tokens.withColumnRenamed("token", "color"), k).select(
+        F.col("color").alias("token"), "id", "dateAdded"
+    )
+    entries = newest.join(contained, "token").select("color", "id", "dateAdded").distinct()
     return top_k_per_tag(entries, k)
 
 
