@@ -2,7 +2,9 @@
 
     python -m vitrine --list
     python -m vitrine daily_latest_item /data/catalog [--out /data/answers/latest] [--rows 20]
+    python -m vitrine ask /data/catalog --store /data/answers --day 2016-05-31 --color Blue
 
+``ask`` answers from the store, which it builds from the catalogue on first use.
 Without ``--out`` the first rows are printed; with it the result is written
 as Parquet to a new folder.
 """
@@ -14,7 +16,7 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from vitrine.plans import catalog, colors, days, feed, quality, store
+from vitrine.plans import catalog, colors, days, feed, history, quality, reports, service, store
 
 MODULES = (catalog, days, colors, store, feed, quality)
 
@@ -39,6 +41,9 @@ def main(argv=None) -> None:
     parser.add_argument("data_dir", nargs="?")
     parser.add_argument("--out")
     parser.add_argument("--rows", type=int, default=20)
+    parser.add_argument("--store", help="folder of the lasting store that `ask` answers from")
+    parser.add_argument("--day", help="day to ask for, yyyy-MM-dd")
+    parser.add_argument("--color", help="colour to ask for")
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
     known = jobs()
@@ -47,7 +52,12 @@ def main(argv=None) -> None:
             print(f"{name:40s} {known[name].__doc__.strip().splitlines()[0]}")
         return
     spark = SparkSession.builder.appName(f"vitrine-{args.job}").getOrCreate()
-    result = known[args.job](spark, args.data_dir)
+    if args.job == "ask":
+        if not args.store or (args.day is None and args.color is None):
+            parser.error("ask needs --store and --day or --color")
+        result = service.ask(spark, args.store, args.data_dir, args.day, args.color)
+    else:
+        result = known[args.job](spark, args.data_dir)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vitrine.functions import brand_pairs_json
+from vitrine.functions import brand_pairs_json, decode_brand_pairs
 from vitrine.operators.latest import with_day
 
 PAIR_TYPE = T.ArrayType(
@@ -50,6 +50,12 @@ def brand_list_json(lists: DataFrame) -> DataFrame:
     return lists.select("day", brand_pairs_json("brands").alias("brand_counts"))
 
 
+def brand_rows_from_json(lists: DataFrame) -> DataFrame:
+    """``day, pos, brand, cnt``: the pairs of each day's JSON list, ``pos`` from 1."""
+    pairs = lists.select("day", F.posexplode(decode_brand_pairs("brand_counts")).alias("at", "pair"))
+    return pairs.select("day", (F.col("at") + 1).cast("int").alias("pos"), "pair.brand", "pair.cnt")
+
+
 def packed_brand_counts(lists: DataFrame, pair_sep: str = ":", item_sep: str = "|") -> DataFrame:
     """``day, packed``: ``brand:cnt|brand:cnt`` in list order.
 

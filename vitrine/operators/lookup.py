@@ -110,19 +110,19 @@ def color_item_answers(answers: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def color_request_misses(answered: DataFrame) -> DataFrame:
+def color_request_misses(requests: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """``color, requests, reason`` for requested colours that return nothing.
 
-    ``reason`` is ``empty`` for a null or empty colour, else ``no_match``;
-    null colours form one row.
+    These are the ones that no item carries, so requests are counted per text
+    and compared with the distinct colours of ``vocabulary``.  ``reason`` is
+    ``empty`` for a null or empty colour, else ``no_match``; null colours form
+    one row.
     """
-    misses = answered.where(F.col("n_items") == 0)
-    reason = F.when(F.col("color").isNull() | (F.col("color") == ""), F.lit("empty")).otherwise(
-        F.lit("no_match")
-    )
-    return misses.groupBy("color").agg(F.count(F.lit(1)).alias("requests")).select(
-        "color", "requests", reason.alias("reason")
+    asked = requests_for(requests, ROUTE_COLOR).groupBy(F.col("arg").alias("color")).agg(
+        F.count(F.lit(1)).alias("requests")
     )
+    reason = F.when(F.col("color").isNull() | (F.col("color") == ""), "empty").otherwise("no_match")
+    return asked.join(vocabulary, "color", "left_anti").select("color", "requests", reason.alias("reason"))
 
 
 def items_json(items_col: str = "items"):

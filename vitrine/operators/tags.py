@@ -120,8 +120,11 @@ def filter_not_before_space(clean: DataFrame, color: str | None) -> DataFrame:
     return clean.where(F.col("colors").rlike(pattern)).select("id", "colors")
 
 
-def top_k_per_tag(entries: DataFrame, k: int = 10, tag: str = "color") -> DataFrame:
-    """Keep the first ``k`` entries of every tag, newest first, with ``pos`` 1..k."""
+def top_k_per_tag(entries: DataFrame, k: int = 10, tag: str | list[str] = "color") -> DataFrame:
+    """Keep the first ``k`` entries of every tag, newest first, with ``pos`` 1..k.
+
+    ``tag`` names the column, or the columns, that entries are grouped by.
+    """
     w = Window.partitionBy(tag).orderBy(*_newest_first())
     return entries.withColumn("pos", F.row_number().over(w).cast("int")).where(F.col("pos") <= k)
 
@@ -237,9 +240,11 @@ def top_items_all_tags_by_occurrence(
     return top_k_per_tag(entries, k)
 
 
-def items_array(top: DataFrame, with_pos: bool = False) -> DataFrame:
+def items_array(top: DataFrame, with_pos: bool = False, by: tuple[str, ...] = ("color",)) -> DataFrame:
     """``color, n_items, items``: each tag's entries as an array in ``pos`` order.
 
+    ``by`` names the columns that stand for the tag.
+
     Each array holds at most k entries, so the regrouping is bounded.
     """
     fields = [F.col("pos")] if with_pos else []
@@ -251,8 +256,8 @@ def items_array(top: DataFrame, with_pos: bool = False) -> DataFrame:
         split_tags("colors").alias("colors"),
         F.col("dateAdded"),
     )
-    grouped = top.groupBy("color").agg(F.sort_array(F.collect_list(entry)).alias("e"))
+    grouped = top.groupBy(*by).agg(F.sort_array(F.collect_list(entry)).alias("e"))
     keep = (["pos"] if with_pos else []) + ["id", "brand", "colors", "dateAdded"]
     items = F.transform("e", lambda x: F.struct(*[x[c].alias(c) for c in keep]))
-    return grouped.select("color", F.size("e").cast("int").alias("n_items"), items.alias("items"))
+    return grouped.select(*by, F.size("e").cast("int").alias("n_items"), items.alias("items"))
 

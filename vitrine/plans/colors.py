@@ -192,7 +192,7 @@ def items_by_color_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def color_request_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requested colours that return nothing, how often asked, and why."""
-    return Q.color_request_misses(items_by_color_batch_lookup(spark, data_dir))
+    return Q.color_request_misses(requests_of(spark, data_dir), G.tag_vocabulary(clean_of(spark, data_dir)))
 
 
 def color_item_counts_approx(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:

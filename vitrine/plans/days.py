@@ -38,6 +38,10 @@ SELECT day, id, brand, colors FROM latest
 WHERE day IN (DATE '2015-03-02', DATE '2016-05-31', DATE '2017-12-24', DATE '1999-01-01')
 """
 DAILY_BRAND_COUNTS_SQL = DAY_LATEST_CTES + "SELECT day, brand, cnt FROM counts"
+DAILY_BRAND_LIST_PARSED_SQL = DAY_LATEST_CTES + """
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY cnt DESC, brand) AS INTEGER) AS pos, brand, cnt
+FROM counts
+"""
 BRAND_COUNTS_LOOKUP_SQL = DAY_LATEST_CTES + """
 SELECT CAST(row_number() OVER (ORDER BY cnt DESC, brand) AS INTEGER) AS pos, brand, cnt
 FROM counts WHERE day = DATE '2016-05-31'
@@ -133,6 +137,11 @@ def daily_brand_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.brand_list_json(C.daily_brand_lists(counts_of(spark, data_dir)))
 
 
+def daily_brand_list_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``day, pos, brand, cnt`` decoded from each day's JSON brand list."""
+    return C.brand_rows_from_json(daily_brand_list(spark, data_dir))
+
+
 def daily_brand_list_custom(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same lists produced by a per-day pandas summary function."""
     return C.summarize_days(counts_of(spark, data_dir))
