@@ -23,7 +23,7 @@ def test_unreachable_paths_raise(spark):
     for read in (
         lambda: read_colors(spark, UNREACHABLE).collect(),
         lambda: CatalogRefresh(spark, UNREACHABLE).log().collect(),
-        lambda: CatalogRefresh(spark, UNREACHABLE).merged().collect(),
+        lambda: CatalogRefresh(spark, UNREACHABLE).catalog_after().collect(),
         lambda: ResultStore(spark, UNREACHABLE).current_path("t"),
     ):
         with pytest.raises(Exception, match="no-such-host"):

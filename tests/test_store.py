@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from vitrine.operators import color_store as S
 from vitrine.operators.clean import clean_catalog
-from vitrine.operators.refresh import CatalogRefresh, as_of
+from vitrine.operators.refresh import LOG_SCHEMA, CatalogRefresh, as_of
 from vitrine.plans import colors as PK
 from vitrine.plans import days as PD
 from vitrine.plans import store as PS
 from vitrine.session import new_run_dir
 from vitrine.sources.store import ResultStore
+from vitrine.sources.tables import read_table
 
 FOLDER = "sf0.001"
 
@@ -147,3 +149,27 @@ def test_colour_store_compaction_keeps_answers(spark):
     once = new_run_dir(spark, "test-colors") + "/colors"
     S.fill_colors(spark, once, clean, S.requested_colors(requests))
     assert same(S.read_colors(spark, S.colors_path(store)), S.read_colors(spark, once))
+
+
+def test_refresh_opens_only_folders_newer_than_the_base(spark):
+    raw = read_table(spark, data_dir(FOLDER), "catalog_rows")
+    refresh = CatalogRefresh(spark, new_run_dir(spark, "test-refresh"))
+    refresh.merge(raw, max_deliveries=5)
+    refresh.compact()
+    old = {row["path"] for row in refresh.log().collect()}
+    refresh.merge(raw)
+    opened = refresh.catalog_after().inputFiles()
+    assert opened and not any(path in file for path in old for file in opened)
+
+
+def test_refresh_stopped_between_data_and_log_merges_again(spark, monkeypatch):
+    raw = read_table(spark, data_dir(FOLDER), "catalog_rows")
+    refresh = CatalogRefresh(spark, new_run_dir(spark, "test-refresh"))
+    with monkeypatch.context() as stop:
+        stop.setattr(CatalogRefresh, "log_path", "unreachable://nowhere/log")
+        stop.setattr(CatalogRefresh, "log", lambda self: spark.createDataFrame([], LOG_SCHEMA))
+        with pytest.raises(Exception, match="unreachable"):
+            refresh.merge(raw)
+    assert refresh.catalog_after().isEmpty()
+    refresh.merge(raw)
+    assert same(refresh.catalog_after(), clean_catalog(raw))

@@ -5,8 +5,7 @@ and a minimum can be taken in any grouping and any order.  So the store keeps,
 for every merged delivery, the per-id survivors of that delivery alone,
 tagged with the delivery; the catalogue after any set of deliveries is the survivor
 over their stored rows, with incomplete survivors dropped.  Merging a delivery
-touches only that delivery's rows, never rewrites what is stored, and merging
-it again adds rows identical to those already there, which changes nothing.
+touches only that delivery's rows and never rewrites what is stored.
 
 A small log records each merged delivery with its position in the delivery
 order; pending deliveries are found with an anti join against it, so a
@@ -33,7 +32,7 @@ from vitrine.schema import SERVICE_COLUMNS
 from vitrine.session import shared_dir
 from vitrine.sources.tables import read_or_empty
 
-LOG_SCHEMA = "delivery string, seq bigint, first_ingested timestamp"
+LOG_SCHEMA = "delivery string, seq bigint, first_ingested timestamp, path string"
 BASE_LOG_SCHEMA = "path string, upto_seq bigint"
 MERGED_SCHEMA = "id string, brand string, colors string, dateAdded timestamp, delivery string"
 
@@ -49,10 +48,6 @@ class CatalogRefresh:
         self.delivery_col = delivery_col
         self.arrival_col = arrival_col
 
-    @property
-    def merged_path(self) -> str:
-        return f"{self.root}/merged"
-
     @property
     def log_path(self) -> str:
         return f"{self.root}/log"
@@ -64,8 +59,16 @@ class CatalogRefresh:
     def log(self) -> DataFrame:
         return read_or_empty(self.spark, self.log_path, LOG_SCHEMA)
 
-    def merged(self) -> DataFrame:
-        return read_or_empty(self.spark, self.merged_path, MERGED_SCHEMA)
+    def merged(self, deliveries: DataFrame) -> DataFrame:
+        """Stored rows of the log entries ``deliveries``, each with its ``seq``.
+
+        Only the folders of merges that hold one of them are opened.
+        """
+        paths = [row["path"] for row in deliveries.select("path").distinct().collect()]
+        if not paths:
+            return self.spark.createDataFrame([], MERGED_SCHEMA + ", seq bigint")
+        rows = self.spark.read.schema(MERGED_SCHEMA).parquet(*paths)
+        return rows.join(deliveries.select("delivery", "seq"), "delivery")
 
     def pending(self, raw: DataFrame) -> DataFrame:
         """``delivery, first_ingested`` of deliveries not merged yet.
@@ -81,9 +84,9 @@ class CatalogRefresh:
         """Merge pending deliveries of ``raw`` in delivery order; returns how many.
 
         ``max_deliveries`` bounds how many are merged by this call (the rest
-        stay pending).  Each delivery's survivors are appended once; the
-        log entry is written after the data, so an interrupted merge is
-        simply merged again on resume, adding identical rows.
+        stay pending).  Each call writes a folder of its own and then logs it,
+        so an interrupted merge leaves only an unused folder and is merged
+        again on resume.
         """
         last = self.log().agg(F.coalesce(F.max("seq"), F.lit(0)).alias("m")).first()["m"]
         # One row per delivery file: the window sees the delivery list, not the rows.
@@ -103,8 +106,9 @@ class CatalogRefresh:
             todo.select(F.col("delivery").alias(self.delivery_col)), self.delivery_col, "left_semi"
         ).select(*SERVICE_COLUMNS, F.col(self.delivery_col).alias("delivery"))
         per_delivery = survivors(rows, key=["delivery", "id"])
-        per_delivery.write.mode("append").parquet(self.merged_path)
-        todo.write.mode("append").parquet(self.log_path)
+        path = f"{self.root}/merged/{uuid.uuid4().hex}"
+        per_delivery.write.parquet(path)
+        todo.withColumn("path", F.lit(path)).write.mode("append").parquet(self.log_path)
         return n
 
     def _newest_base(self, upto_seq: int | None):
@@ -123,8 +127,7 @@ class CatalogRefresh:
             window = window & (F.col("seq") <= upto_seq)
         if base is not None:
             window = window & (F.col("seq") > base[1])
-        deliveries = log.where(window).select("delivery")
-        rows = self.merged().join(deliveries, "delivery", "left_semi").select(*SERVICE_COLUMNS)
+        rows = self.merged(log.where(window)).select(*SERVICE_COLUMNS)
         if base is not None:
             rows = self.spark.read.schema(MERGED_SCHEMA).parquet(base[0]).select(*SERVICE_COLUMNS).unionByName(rows)
         return survivors(rows)
@@ -159,7 +162,7 @@ class CatalogRefresh:
         survivor after each delivery is a running minimum over the id's
         per-delivery survivors, whose number is bounded by the deliveries.
         """
-        rows = self.merged().join(self.log().select("delivery", "seq"), "delivery").drop("delivery")
+        rows = self.merged(self.log())
         order = survivor_order_key("dateAdded", "brand", "colors")
         candidate = F.struct(order.alias("o"), F.struct("brand", "colors", "dateAdded").alias("row"))
         by_seq = Window.partitionBy("id").orderBy("seq")

@@ -24,9 +24,6 @@ from pyspark.sql import functions as F
 
 from vitrine.functions import color_key, fold_case, split_tags
 
-# Longest gram used to anchor a tag in the containment join.
-ANCHOR_LENGTH = 4
-
 
 def _newest_first(ts: str = "dateAdded", key: str = "id") -> list[Column]:
     return [F.desc(ts), F.asc(key)]
@@ -179,17 +176,26 @@ def tag_vocabulary(clean: DataFrame) -> DataFrame:
     return tag_entries(clean).select("color").distinct()
 
 
-def tag_containment(vocab: DataFrame, not_before_space: bool = False, anchor: int = ANCHOR_LENGTH) -> DataFrame:
+def tag_containment(vocab: DataFrame, not_before_space: bool = False) -> DataFrame:
     """``token, color`` pairs where tag ``color`` occurs inside tag ``token``.
 
-    Each tag is anchored by its first ``anchor`` characters (the whole tag if
-    shorter); every token emits its grams of length 1..``anchor`` at every
-    position; an equi-join on gram = anchor finds candidate positions, which
+    Each tag is anchored by its longest prefix of 1, 2, 4, 8, ... characters,
+    which covers more than half of it, so tags with a common beginning seldom
+    meet.  Every token emits its grams of those lengths at every position; an
+    equi-join on gram = anchor finds candidate positions, which
     are then verified exactly with ``substring``.  With
     ``not_before_space`` the occurrence must end the token or be followed
     by a character other than a space (a token is always followed by a
     comma or the end of the text, neither a space).
     """
+
+    def doublings(length: Column) -> Column:
+        """How often 1 can be doubled without exceeding ``length``."""
+        return F.length(F.bin(length)) - 1
+
+    def doubled(times: Column) -> Column:
+        return F.pow(F.lit(2), times).cast("int")
+
     tokens = vocab.select(F.col("color").alias("token"))
     n = F.length("token")
     grams = tokens.select(
@@ -199,14 +205,14 @@ def tag_containment(vocab: DataFrame, not_before_space: bool = False, anchor: in
                 F.transform(
                     F.sequence(F.lit(1), n),
                     lambda p: F.transform(
-                        F.sequence(F.lit(1), F.least(F.lit(anchor), n - p + 1)),
-                        lambda j: F.struct(p.alias("at"), F.substring("token", p, j).alias("gram")),
+                        F.sequence(F.lit(0), doublings(n - p + 1)),
+                        lambda j: F.struct(p.alias("at"), F.substring("token", p, doubled(j)).alias("gram")),
                     ),
                 )
             )
         ).alias("g"),
     ).select("token", "g.at", "g.gram")
-    anchors = vocab.select("color", F.substring("color", 1, anchor).alias("gram"))
+    anchors = vocab.select("color", F.substring("color", 1, doubled(doublings(F.length("color")))).alias("gram"))
     cand = grams.join(anchors, "gram")
     tlen = F.length("color")
     found = F.substring(F.col("token"), F.col("at"), tlen) == F.col("color")
