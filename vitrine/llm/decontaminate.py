@@ -4,9 +4,12 @@ A document window as long as an item is compared with the items of that length.
 Documents are cut into short runs of words, and a window is placed wherever an
 item has such a run at any offset.  Two texts as similar as a match must share
 a stretch of nearly twice a run's length, which holds a whole run wherever the
-cuts fall, so no match is lost.  Fingerprints of windows and items within ``RADIUS`` bits agree in
-one of ``RADIUS + 1`` blocks of bits, on which they are joined.  What is within
-the radius is then verified by the exact similarity of its weighted shingles.
+cuts fall, so no match is lost.
+
+Fingerprints within ``RADIUS`` bits, fewer than two for each of ``BLOCKS`` blocks,
+have a block that differs in one bit at most.  Items are listed under every value
+within one bit of each block and joined with the blocks of the windows.  What is
+within the radius is then verified by the exact similarity of its weighted shingles.
 
 All steps are DataFrame expressions.
 """
@@ -22,7 +25,8 @@ from vitrine.session import shared_dir
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 RADIUS = 15
-BLOCK_BITS = 64 // (RADIUS + 1)
+BLOCKS = 8  # more than half of the radius
+BLOCK_BITS = 64 // BLOCKS
 
 
 def words_of(text: Column) -> Column:
@@ -78,12 +82,15 @@ def _signed(df: DataFrame, *keep: str) -> DataFrame:
     return _once(counted, *keep, print=bits, shingles=F.col("shingles"))
 
 
+def _block_of(fingerprint: str) -> str:
+    """SQL for block ``k`` of a fingerprint."""
+    return f"(shiftrightunsigned({fingerprint}, k * {BLOCK_BITS}) & {(1 << BLOCK_BITS) - 1}L)"
+
+
 def _blocks() -> Column:
     """Every block of the fingerprint with its number."""
-    mask = (1 << BLOCK_BITS) - 1
     return F.expr(
-        f"inline(transform(sequence(0, {RADIUS}), k -> struct(k as block,"
-        f" shiftrightunsigned(print, k * {BLOCK_BITS}) & {mask} as value)))"
+        f"inline(transform(sequence(0, {BLOCKS - 1}), k -> struct(k as block, {_block_of('print')} as value)))"
     )
 
 
@@ -134,19 +141,24 @@ def benchmark_matches(
     known = _signed(items, "item", "length").checkpoint().withColumnsRenamed(
         {"print": "item_print", "shingles": "item_shingles"}
     )
-    item_blocks = known.withColumn("print", F.col("item_print")).select("*", _blocks()).drop("print")
+    near = F.expr(f"concat(array(value), transform(sequence(0, {BLOCK_BITS - 1}), b -> value ^ shiftleft(1L, b)))")
+    item_blocks = (
+        known.withColumn("print", F.col("item_print"))
+        .select("*", _blocks())
+        .drop("print")
+        .withColumn("value", F.explode(near))
+    )
     apart = F.col("print").bitwiseXOR(F.col("item_print"))
-    mask = (1 << BLOCK_BITS) - 1
-    first_equal = F.expr(  # a pair that agrees in several blocks is verified once
-        f"array_position(transform(sequence(0, {RADIUS}), k -> "
-        f"shiftrightunsigned(print ^ item_print, k * {BLOCK_BITS}) & {mask}), 0L) - 1"
+    first_near = F.expr(  # a pair that meets in several blocks is verified once
+        f"array_position(transform(sequence(0, {BLOCKS - 1}), k -> "
+        f"bit_count({_block_of('(print ^ item_print)')}) <= 1), true) - 1"
     )
     common = F.size(F.array_intersect("shingles", "item_shingles"))
     alike = common / (F.size("shingles") + F.size("item_shingles") - common)
     return (
         windows.select("*", _blocks())
         .join(item_blocks, ["length", "block", "value"])
-        .where((F.bit_count(apart) <= RADIUS) & (F.col("block") == first_equal))
+        .where((F.bit_count(apart) <= RADIUS) & (F.col("block") == first_near))
         .select("id", "item", "start", alike.alias("similarity"))
         .where(F.col("similarity") >= similarity)
         .groupBy("id", "item")
