@@ -13,6 +13,7 @@ from vitrine.functions.columns import (
     parse_feed_timestamp,
     split_tags,
     survivor_order_key,
+    survivor_order_values,
     utc_day,
 )
 
@@ -29,5 +30,6 @@ __all__ = [
     "parse_feed_timestamp",
     "split_tags",
     "survivor_order_key",
+    "survivor_order_values",
     "utc_day",
 ]

@@ -107,6 +107,13 @@ def survivor_order_key(ts="dateAdded", *tiebreak) -> Column:
     return F.struct(*parts)
 
 
+def survivor_order_values(key: str, ts="dateAdded", *tiebreak) -> dict[str, Column]:
+    """The columns that went into the ``survivor_order_key`` named ``key``, by name."""
+    micros = F.col(f"{key}.k_ts")
+    values = {ts: F.when(micros != _LONG_MAX, F.timestamp_micros(-micros))}
+    return values | {c: F.col(f"{key}.k_val{i}") for i, c in enumerate(tiebreak)}
+
+
 def item_struct(id_col="id", brand="brand", colors="colors", ts="dateAdded") -> Column:
     """The item object the colour route returns: colours as a token list."""
     return F.struct(

@@ -20,7 +20,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions import survivor_order_key
+from vitrine.functions import survivor_order_key, survivor_order_values
 from vitrine.schema import SERVICE_COLUMNS
 from vitrine.session import shared_dir
 
@@ -39,13 +39,16 @@ def survivors(
     """One row per ``key``: its first row by ``ts`` descending, then each
     ``tiebreak`` column ascending, nulls last.  Nulls in the kept row stay.
     Columns keep their input order.
+
+    The columns that decide are read back from the order key, so that each value
+    is shuffled once.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    payload = [c for c in df.columns if c not in keys]
-    order = survivor_order_key(ts, *tiebreak)
-    best = F.min(F.struct(order.alias("o"), F.struct(*payload).alias("row"))).alias("best")
-    picked = {c: F.col(f"best.row.{c}").alias(c) for c in payload}
-    return df.groupBy(*keys).agg(best).select(*[F.col(c) if c in keys else picked[c] for c in df.columns])
+    decided = survivor_order_values("best._order", ts, *tiebreak)
+    others = [c for c in df.columns if c not in keys and c not in decided]
+    best = F.min(F.struct(survivor_order_key(ts, *tiebreak).alias("_order"), *others)).alias("best")
+    picked = decided | {c: F.col(f"best.{c}") for c in others} | {c: F.col(c) for c in keys}
+    return df.groupBy(*keys).agg(best).select(*(picked[c].alias(c) for c in df.columns))
 
 
 def drop_incomplete(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
