@@ -19,12 +19,12 @@ def text(rng, language, words):
 def model(spark):
     rng = random.Random(1)
     rows = [(k, text(rng, x, 60), f"{x}-XX") for k, x in enumerate(["en", "fr", "de"] * 30)]
-    rows += [(900, None, "en"), (901, "no label", None), (902, "too few rows", "xx")]
+    rows += [(900, None, "en"), (901, "no label", None), (902, "one row", "xx")]
     return fit_languages(spark.createDataFrame(rows, "id long, text string, lang string"), "id", "text", "lang")
 
 
 def test_held_out_texts(spark, model):
-    assert model.languages == ["de", "en", "fr"]
+    assert model.languages == ["de", "en", "fr", "xx"]
     rng = random.Random(2)
     truth = {k: rng.choice(["en", "fr", "de"]) for k in range(300)}
     rows = [(k, text(rng, x, rng.randrange(3, 80)), "scores") for k, x in truth.items()]
@@ -57,7 +57,21 @@ def test_odd_rows(spark, model):
     assert identify_languages(docs.limit(0), model, "doc_id", "text").collect() == []
 
 
+def test_rare_languages_are_fitted_whatever_the_others_have(spark):
+    rng = random.Random(4)
+    rows = [(k, text(rng, "en", 30), "en") for k in range(3000)]
+    rows += [(5000, "это редкий язык со своим письмом", "ru"), (None, text(rng, "fr", 60), "fr")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = fit_languages(docs, "doc_id", "text", "lang", sample_rows=50)
+    assert model.languages == ["en", "fr", "ru"]
+    got = identify_languages(docs, model, "doc_id", "text", F.col("lang")).where("language <> 'en'").collect()
+    assert sorted((r.language, r.accepted) for r in got) == [("fr", True), ("ru", True)]
+
+
 def test_no_labelled_rows(spark):
-    docs = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
+    rows = [(1, "some text", None), (2, "12", None), (3, None, None), (4, "12", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     model = fit_languages(docs, "doc_id", "text", "lang")
-    assert [r.language for r in identify_languages(docs, model, "doc_id", "text").collect()] == ["und"]
+    got = identify_languages(docs, model, "doc_id", "text", F.col("lang")).collect()
+    assert {r.language for r in got} == {"und"}
+    assert {r.doc_id: r.accepted for r in got} == {1: True, 2: False, 3: False, 4: True}

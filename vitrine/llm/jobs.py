@@ -36,7 +36,7 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def languages_of(docs: DataFrame) -> DataFrame:
-    """Languages of documents, with likelihoods fitted on a sample of their own labels."""
+    """Languages of documents, with likelihoods fitted on a sample of each of their own labels."""
     model = language.fit_languages(docs, "doc_id", "text", "lang")
     return language.identify_languages(docs, model, "doc_id", "text", F.col("lang"), F.col("source"))
 

@@ -1,7 +1,7 @@
 """Language of a text from its letters, its declaration, its address and its host.
 
 The evidence is fused by Bayes' rule.  Letter triples give a likelihood for each
-language, fitted on a bounded sample of labelled rows.  The language that the
+language, fitted on a bounded sample of the rows of every label.  The language that the
 markup declares and the country suffix of the address count as witnesses of
 limited trust.  The prior of a host is estimated from all its rows, smoothed
 towards the prior of its domain, and that towards the prior of all rows.
@@ -12,6 +12,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,10 +21,10 @@ from vitrine.llm.batches import map_columns
 from vitrine.llm.sizes import hint_by_size
 from vitrine.session import shared_dir
 
-SAMPLE_ROWS = 5_000  # most labelled rows that the likelihoods are fitted on
-MIN_ROWS = 5  # rows of the sample that a language needs
+SAMPLE_ROWS = 5_000  # about so many rows of each label are fitted on; a rarer label gives all it has
 BUCKET_BITS = 16
 BUCKETS = 1 << BUCKET_BITS
+HASH_RANGE = 1 << 30
 CHUNK = 1 << 20  # bytes of a long text scored at once
 TRUST = {"declared": 0.9, "suffix": 0.7}  # chance that a witness names the true language
 PRIOR_ROWS = 20.0  # rows that the wider prior counts for
@@ -34,6 +36,8 @@ SUFFIX_LANGUAGES = {
 #: ASCII letters in lower case, bytes of other scripts as they are, all else a space.
 LETTERS = bytes(b | 32 if chr(b & 127).isalpha() and b < 128 else b if b > 127 else 32 for b in range(256))
 
+HAS_LETTERS = r"[A-Za-z\x{80}-\x{10FFFF}]"
+
 
 def triples(text: str | None) -> np.ndarray:
     """The bucket of every three bytes around a letter."""
@@ -62,37 +66,41 @@ class LanguageModel:
 def fit_languages(
     labelled: DataFrame, id_col: str, text_col: str, label_col: str, sample_rows: int = SAMPLE_ROWS
 ) -> LanguageModel:
-    """Fit letter triples on the ``sample_rows`` labelled rows whose ids hash lowest."""
+    """Fit letter triples on about ``sample_rows`` rows of every label, chosen by their hashes.
+
+    Every label with a text that has letters becomes a language, however rare it is.
+    """
     rows = labelled.select(
-        F.col(id_col).alias("id"), F.col(text_col).alias("text"), _main_tag(F.col(label_col)).alias("label")
-    ).where("label is not null and text is not null and id is not null")
-    chosen = rows.select("id").distinct().orderBy(F.xxhash64("id"), "id").limit(sample_rows)
+        F.col(text_col).alias("text"),
+        _main_tag(F.col(label_col)).alias("label"),
+        F.pmod(F.xxhash64(id_col, text_col), F.lit(HASH_RANGE)).alias("hash"),
+    ).where(F.col("label").isNotNull() & F.col("text").rlike(HAS_LETTERS))
+    labels = rows.groupBy("label").agg(F.count("*").alias("n"), F.min("hash").alias("lowest")).checkpoint()
+    bound = F.greatest(F.col("lowest"), F.lit(float(HASH_RANGE) * sample_rows) / F.col("n"))
+    chosen = labels.select("label", bound.alias("bound"))
 
     def count(columns: dict[str, list]) -> dict[str, list]:
         found: dict[str, np.ndarray] = {}
         for text, label in zip(columns["text"], columns["label"]):
             sums = found.setdefault(label, np.zeros(BUCKETS, np.int64))
             sums += np.bincount(triples(text), minlength=BUCKETS)
-        return {"label": list(found), "rows": [columns["label"].count(x) for x in found],
-                "counts": [x.tolist() for x in found.values()]}
+        used = [np.flatnonzero(x) for x in found.values()]
+        return {"label": list(found), "bucket": used, "n": [x[u] for x, u in zip(found.values(), used)]}
 
-    sample = rows.join(F.broadcast(chosen), "id").select("text", "label")
-    counts = map_columns(sample, count, "label string, rows long, counts array<long>")
+    sample = rows.join(F.broadcast(chosen), "label").where("hash <= bound").select("text", "label")
+    counts = map_columns(sample, count, "label string, bucket array<long>, n array<long>")
     totals = (
-        counts.select("label", "rows", F.posexplode("counts").alias("bucket", "n"))
-        .where("n > 0 or bucket = 0")
+        counts.select("label", F.inline(F.arrays_zip("bucket", "n")))
         .groupBy("label", "bucket")
-        .agg(F.sum("n").alias("n"), F.sum("rows").alias("rows"))
+        .agg(F.sum("n").alias("n"))
         .toArrow()
-        .to_pandas()
     )
-    used = totals[totals["bucket"] == 0].query("rows >= @MIN_ROWS")
-    languages = sorted(used["label"])
+    languages = sorted(totals["label"].unique().to_pylist())
     table = np.full((BUCKETS, len(languages)), 0.1)
-    for k, language in enumerate(languages):
-        own = totals[totals["label"] == language]
-        table[own["bucket"], k] += own["n"]
-    table = np.log(table / table.sum(axis=0)) + np.log(BUCKETS) if languages else table
+    if languages:
+        column = pc.index_in(totals["label"], value_set=pa.array(languages, totals["label"].type)).to_numpy()
+        table[totals["bucket"].to_numpy(), column] += totals["n"].to_numpy()
+        table = np.log(table / table.sum(axis=0)) + np.log(BUCKETS)
     return LanguageModel(languages, table.astype(np.float32))
 
 
@@ -119,7 +127,9 @@ def identify_languages(
     ``declared`` is the language that the markup names and ``host`` the name of the
     site; either may be missing or null and then says nothing.  A text is rejected,
     with the language ``und``, if it has no letters, null and empty ones included,
-    or if letters spread evenly explain it better than any language.
+    or if letters spread evenly explain it better than any language.  A model without
+    languages cannot tell: then texts that have letters or a declared language are
+    accepted as ``und``.
     """
     spark = docs.sparkSession
     shared_dir(spark)
@@ -139,10 +149,11 @@ def identify_languages(
         scores = [s for _, s in found]
         known = [n > 0 and len(s) > 0 and s.max() > 0 for n, s in found]
         guess = [int(s.argmax()) if k else None for k, s in zip(known, scores)]
-        return columns | {"guess": guess, "scores": [s.tolist() for s in scores]}
+        letters = [n > 0 for n, _ in found]
+        return columns | {"letters": letters, "guess": guess, "scores": [s.tolist() for s in scores]}
 
     kind = rows.schema["id"].dataType.simpleString()
-    schema = f"id {kind}, declared string, host string, guess int, scores array<double>"
+    schema = f"id {kind}, declared string, host string, letters boolean, guess int, scores array<double>"
     scored = map_columns(rows, score, schema).checkpoint()
 
     per_language = [F.count(F.when(F.col("guess") == k, 1)) for k in range(len(languages))]
@@ -173,6 +184,7 @@ def identify_languages(
         total += np.log(_prior(on_host, _prior(on_domain, all_rows)))
         accepted = [g is not None for g in columns["guess"]]
         if not languages:
+            accepted = [x or d is not None for x, d in zip(columns["letters"], columns["declared"])]
             return {"id": columns["id"], "language": ["und"] * n, "confidence": [0.0] * n, "accepted": accepted}
         chance = np.exp(total - total.max(axis=1, keepdims=True))
         chance /= chance.sum(axis=1, keepdims=True)
