@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitrine.llm import bpe, decontaminate, exact_dedup, jobs, simhash_dedup
 from vitrine.llm.sizes import hint_by_size
@@ -13,33 +14,68 @@ from vitrine.session import new_run_dir
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+ROW_KEY = "row_key"
+
+
+def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a key for every row in ``ROW_KEY``, whatever its id is.
+
+    Rows without keys are first written with them to the shared folder, so that
+    a key means the same row each time it is read.  Later stages keep the keys.
+    """
+    if ROW_KEY in docs.columns:
+        return docs
+    path = new_run_dir(spark, "keyed")
+    docs.withColumn(ROW_KEY, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the ids in the only column of ``dropped``."""
-    ids = dropped.distinct().toDF("dropped_id").checkpoint()
-    return docs.join(hint_by_size(ids), docs["doc_id"] == ids["dropped_id"], "left_anti")
+    """``docs`` without the rows whose keys are in the only column of ``dropped``."""
+    keys = dropped.distinct().toDF("dropped_key").checkpoint()
+    return docs.join(hint_by_size(keys), docs[ROW_KEY] == keys["dropped_key"], "left_anti")
+
+
+def spare_copies(docs: DataFrame, groups: DataFrame, largest: bool) -> DataFrame:
+    """Keys of all rows but one of each group; ``groups`` has row keys and the ``group`` of each.
+
+    The row with the largest or else the smallest id stays, and one without an id
+    only if no row of its group has one.
+    """
+    members = groups.join(docs.select(ROW_KEY, "doc_id"), ROW_KEY).checkpoint()
+    rank = F.struct("doc_id", ROW_KEY) if largest else F.struct(F.isnull("doc_id"), "doc_id", ROW_KEY)
+    best = F.max(rank) if largest else F.min(rank)
+    stay = members.groupBy("group").agg(best[ROW_KEY].alias(ROW_KEY))
+    return members.select(ROW_KEY).join(stay.select(ROW_KEY), ROW_KEY, "left_anti")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents without text in a known language."""
-    return without(docs, jobs.languages_of(docs).where("not accepted").select("doc_id"))
+    docs = with_row_keys(spark, docs)
+    return without(docs, jobs.languages_of(docs, ROW_KEY).where("not accepted").select(ROW_KEY))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of equal texts."""
-    return without(docs, exact_dedup.exact_duplicates(docs).where("doc_id <> keep_id").select("doc_id"))
+    """Keeps the document with the largest id of each group of equal texts."""
+    docs = with_row_keys(spark, docs)
+    found = exact_dedup.exact_duplicates(docs, id_col=ROW_KEY).where("group_size > 1")
+    return without(docs, spare_copies(docs, found.select(ROW_KEY, F.col("keep_id").alias("group")), largest=True))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near duplicates."""
-    groups = simhash_dedup.near_duplicates(docs, shingle=jobs.SIMHASH_WORDS, radius=jobs.SIMHASH_BITS)
-    return without(docs, groups.where("doc_id <> component_id").select("doc_id"))
+    docs = with_row_keys(spark, docs)
+    found = simhash_dedup.near_duplicates(
+        docs, id_col=ROW_KEY, shingle=jobs.SIMHASH_WORDS, radius=jobs.SIMHASH_BITS
+    )
+    return without(docs, spare_copies(docs, found.select(ROW_KEY, F.col("component_id").alias("group")), largest=False))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold a benchmark item."""
+    docs = with_row_keys(spark, docs)
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return without(docs, decontaminate.benchmark_matches(docs, benchmark).select("doc_id"))
+    return without(docs, decontaminate.benchmark_matches(docs, benchmark, id_col=ROW_KEY).select(ROW_KEY))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

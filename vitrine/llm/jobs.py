@@ -35,10 +35,10 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return languages_of(_table(spark, sf_dir, "documents"))
 
 
-def languages_of(docs: DataFrame) -> DataFrame:
+def languages_of(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """Languages of documents, with likelihoods fitted on a sample of each of their own labels."""
-    model = language.fit_languages(docs, "doc_id", "text", "lang")
-    return language.identify_languages(docs, model, "doc_id", "text", F.col("lang"), F.col("source"))
+    model = language.fit_languages(docs, id_col, "text", "lang")
+    return language.identify_languages(docs, model, id_col, "text", F.col("lang"), F.col("source"))
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
