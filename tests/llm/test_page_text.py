@@ -37,6 +37,23 @@ def test_article_without_its_surroundings():
     assert main_text(page_lines(html), []) == "A & B\nOne two three\ncafé — 1 < 2"
 
 
+def test_long_menus_without_end_tags_end():
+    cells = "<table>" + "<tr>" + "<td>Cell" * 300 + "</table>"
+    for menu in (
+        f"<nav><ul>{'<li>Item' * 300}</ul></nav>",
+        f"<select>{'<option>Land' * 300}</select>",
+        f"<nav>{cells}</nav>",
+        f"<nav><dl>{'<dt>Word<dd>Meaning' * 300}</dl></nav>",
+        f"<nav>{'<span>x' * 300}</nav>",
+    ):
+        assert main_text(page_lines(page(f"{menu}<p>Text")), []) == "Text"
+
+
+def test_what_an_item_holds_stays_in_it():
+    html = "<ul><li class=ad>Buy<ul><li>This<li>That</ul>Now<li>Text</ul><table><tr><td class=ad><table><tr><td>Ad</table>Ad<td>End</table>"
+    assert main_text(page_lines(page(html)), []) == "Text\nEnd"
+
+
 def test_page_that_breaks_off():
     assert main_text(page_lines("<article><p>One &amp</p><p>Two</p><p cla"), []) == "One &\nTwo"
 

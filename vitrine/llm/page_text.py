@@ -44,6 +44,21 @@ MARKS = frozenset(
     " popup promo promoted related replies responses share sharing sidebar social sponsor sponsored"
     " subscribe widget".split()
 )
+#: What a start tag closes where the page leaves the end tag out, and the elements it does not reach beyond.
+CLOSES = {
+    "li": ("li", "ol ul menu article main td th"),
+    "dt": ("dt dd", "dl article main td th"),
+    "dd": ("dt dd", "dl article main td th"),
+    "option": ("option", "select datalist"),
+    "optgroup": ("option optgroup", "select"),
+    "td": ("td th", "tr table"),
+    "th": ("td th", "tr table"),
+    "tr": ("td th tr caption", "table"),
+    "thead": ("td th tr thead tbody tfoot caption", "table"),
+    "tbody": ("td th tr thead tbody tfoot caption", "table"),
+    "tfoot": ("td th tr thead tbody tfoot caption", "table"),
+}
+CLOSES = {tag: (closed.split(), within.split()) for tag, (closed, within) in CLOSES.items()}
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 SPACE = re.compile(r"\s+")
 
@@ -60,6 +75,7 @@ class _Lines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, bool]] = []  # tag, in an article, aside
+        self.places: dict[str, list[int]] = defaultdict(list)  # of each tag in ``open``
         self.parts: list[str] = []
         self.lines: list[Line] = []
 
@@ -70,6 +86,16 @@ class _Lines(HTMLParser):
             if text:
                 self.lines.append(Line(text, *self.open[-1][1:] if self.open else (False, False)))
 
+    def innermost(self, tag: str) -> int:
+        """Place of the last open element of a tag, -1 if there is none."""
+        places = self.places.get(tag)
+        return places[-1] if places else -1
+
+    def close_from(self, place: int) -> None:
+        """Closes the element at ``place`` and all within it."""
+        while len(self.open) > place:
+            self.places[self.open.pop()[0]].pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS or tag in ASIDE:
             self.end_line()
@@ -77,22 +103,28 @@ class _Lines(HTMLParser):
             self.parts.append(" " if tag == "br" and self.parts else "")
             return
         if tag == "p" and self.open and self.open[-1][0] == "p":
-            self.open.pop()  # a paragraph ends where the next begins
+            self.close_from(len(self.open) - 1)  # a paragraph ends where the next begins
+        if tag in CLOSES:
+            closed, within = CLOSES[tag]
+            edge = max(map(self.innermost, within))
+            ended = [k for k in map(self.innermost, closed) if k > edge]
+            if ended:
+                self.close_from(min(ended))
         _, article, aside = self.open[-1] if self.open else ("", False, False)
         names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         marked = bool(names) and not MARKS.isdisjoint(map(str.lower, NAME_PARTS.findall(names)))
         page_header = tag == "header" and not article
         if tag in ("body", "html"):
             marked = False
+        self.places[tag].append(len(self.open))
         self.open.append((tag, article or tag in ARTICLE, aside or tag in ASIDE or marked or page_header))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS or tag in ASIDE:
             self.end_line()
-        for k in range(len(self.open) - 1, max(-1, len(self.open) - 200), -1):
-            if self.open[k][0] == tag:
-                del self.open[k:]
-                return
+        place = self.innermost(tag)
+        if place >= 0:
+            self.close_from(place)
 
     def handle_data(self, data: str) -> None:
         self.parts.append(data)
