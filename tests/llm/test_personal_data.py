@@ -56,7 +56,7 @@ def test_best_segments_equal_all_segmentations():
         for cuts in itertools.product([0, 1], repeat=n - 1):
             ends = [0, *(k + 1 for k, c in enumerate(cuts) if c), n]
             totals.append(sum(max(s for (i, j, _), s in scores.items() if (i, j) == part) for part in zip(ends, ends[1:])))
-        found = pd.best_segments(n, scores)
+        found = pd.best_segments([(i, k, s) for (i, j, k), s in scores.items() if j == end] for end in range(1, n + 1))
         assert abs(sum(scores[x] for x in found) - max(totals)) < 1e-9
         chances = pd.span_chances(n, scores)
         assert all(abs(sum(c for (i, j, _), c in chances.items() if i <= t < j) - 1) < 1e-9 for t in range(n))
@@ -74,6 +74,14 @@ def test_model_on_held_out_examples():
     assert right / found > 0.95 and right / true > 0.95, (right / found, right / true)
 
 
+def test_spans_anywhere_in_a_long_line_of_numbers():
+    weights = pd.trained_weights()
+    for before in range(56, 70):
+        text = "3.50 " * before + "(555) 123-4567" + " 3.50" * 70
+        start = 5 * before
+        assert list(pd.model_spans(text, weights)) == [("phone", start, start + 14)], before
+
+
 def test_rows(spark):
     rows = [(1, None), (2, ""), (3, "mail a.b@c.org, call (555) 123-4567 or 4111 1111 1111 1112."), (3, "No. 12 of 2020"),
             (None, "10.0.0.1"), (5, "9" * 200_000), (6, "1.1." * 60_000), (7, "a@" * 60_000), (8, "+1" * 50_000)]

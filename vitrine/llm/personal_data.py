@@ -14,7 +14,7 @@ import math
 import random
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 from pyspark.sql import DataFrame
@@ -26,7 +26,6 @@ KINDS = ("email", "ip", "card", "phone")
 OTHER = "other"
 LABELS = (OTHER, *KINDS)
 MAX_TOKENS = 6  # tokens of the longest span
-MAX_STRETCH = 64  # tokens decoded together; longer stretches are cut there
 MAX_SPAN = 80  # characters of the longest span
 EXAMPLES, ROUNDS, STEP = 1500, 6, 0.3  # of training
 
@@ -105,12 +104,29 @@ def _scores(tokens: list[tuple[int, int]], text: str, weights: Weights) -> dict:
         for j in range(i, min(i + MAX_TOKENS, len(tokens))):
             if tokens[j][1] - start > MAX_SPAN:
                 break
-            own = features(_shape(text[start : tokens[j][1]]))
-            for kind in KINDS:
-                found[i, j + 1, kind] = sum(weights.get((kind, f), 0.0) for f in own)
+            for kind, score in _span_scores(text[start : tokens[j][1]], weights):
+                found[i, j + 1, kind] = score
     return found
 
 
+def _span_scores(span: str, weights: Weights) -> Iterator[tuple[str, float]]:
+    """Score of a span as each kind of personal data."""
+    own = features(_shape(span))
+    for kind in KINDS:
+        yield kind, sum(weights.get((kind, f), 0.0) for f in own)
+
+
+def _scores_by_end(tokens: list[tuple[int, int]], text: str, weights: Weights) -> Iterator[list]:
+    """For each token, the candidate spans that end with it: first token, kind and score."""
+    for j, (_, end) in enumerate(tokens):
+        found = [(j, OTHER, 0.0)]
+        for i in range(j, max(-1, j - MAX_TOKENS), -1):
+            if end - tokens[i][0] > MAX_SPAN:
+                break
+            found += ((i, *scored) for scored in _span_scores(text[tokens[i][0] : end], weights))
+        yield found
+
+
 def _ending(scores: dict) -> dict[int, list]:
     by_end = defaultdict(list)
     for (i, j, kind), score in scores.items():
@@ -118,13 +134,16 @@ def _ending(scores: dict) -> dict[int, list]:
     return by_end
 
 
-def best_segments(n: int, scores: dict) -> list[tuple[int, int, str]]:
-    """The segmentation of ``n`` tokens with the highest sum of span scores."""
+def best_segments(ends: Iterable[list]) -> list[tuple[int, int, str]]:
+    """The segmentation of a stretch with the highest sum of span scores.
+
+    ``ends`` has for each token the spans that end with it, and is read once, so a
+    stretch of any length needs the scores of one token at a time.
+    """
     best: list[tuple] = [(0.0, 0, OTHER)]
-    by_end = _ending(scores)
-    for j in range(1, n + 1):
-        best.append(max((best[i][0] + s, i, kind) for i, kind, s in by_end[j]))
-    segments, j = [], n
+    for spans in ends:
+        best.append(max((best[i][0] + s, i, kind) for i, kind, s in spans))
+    segments, j = [], len(best) - 1
     while j:
         _, i, kind = best[j]
         segments.append((i, j, kind))
@@ -216,7 +235,7 @@ def _stretches(text: str) -> Iterator[list[tuple[int, int]]]:
         token = text[start:at]
         left = start + len(token) - len(token.lstrip(EDGES))
         right = at - (len(token) - len(token.rstrip(EDGES)))
-        if run and (text[run[-1][1] : left] != " " or len(run) == MAX_STRETCH):
+        if run and text[run[-1][1] : left] != " ":
             yield run
             run = []
         if left < right:
@@ -228,11 +247,9 @@ def _stretches(text: str) -> Iterator[list[tuple[int, int]]]:
 def model_spans(text: str, weights: Weights) -> Iterator[Span]:
     """Spans that the model finds in a text."""
     for tokens in _stretches(text):
-        shape = _shape(text[tokens[0][0] : tokens[-1][1]])
-        if len(tokens) == 1 and len(shape) < 7:
+        if len(tokens) == 1 and tokens[0][1] - tokens[0][0] < 7:
             continue  # shorter than any personal data
-        scores = _scores(tokens, text, weights)
-        for i, j, kind in best_segments(len(tokens), scores):
+        for i, j, kind in best_segments(_scores_by_end(tokens, text, weights)):
             if kind != OTHER:
                 yield kind, tokens[i][0], tokens[j - 1][1]
 
