@@ -33,3 +33,15 @@ def map_columns(
                 yield pa.RecordBatch.from_pydict(function(columns), schema=arrow)
 
     return df.mapInArrow(run, schema)
+
+
+def by_length(texts: list[str], most: int = 1_000_000) -> Iterator[slice]:
+    """Slices of ``texts`` of at most ``most`` characters each, or of one longer text."""
+    start = held = 0
+    for k, text in enumerate(texts):
+        if held and held + len(text) > most:
+            yield slice(start, k)
+            start, held = k, 0
+        held += len(text)
+    if start < len(texts):
+        yield slice(start, len(texts))

@@ -14,9 +14,11 @@ from vitrine.llm import (
     page_text,
     personal_data,
     simhash_dedup,
+    text_quality,
     token_counts,
 )
 
+GOOD_FROM = 0.3  # least score of a text that counts as good
 SIMHASH_WORDS = 3
 SIMHASH_BITS = 2
 
@@ -76,3 +78,18 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Words and tokens of every document."""
     return token_counts.count_tokens(_table(spark, sf_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality of every document, learned from four fifths of the labelled ones.
+
+    A fifth of all ids, by checksum, is held out, so that the scores can be
+    measured on labels that nothing was learned from.
+    """
+    documents, labels = (_table(spark, sf_dir, t) for t in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = text_quality.fit_quality(documents, labels.where(~held_out))
+    good = (F.col("score") >= GOOD_FROM).cast("int")
+    return text_quality.score_quality(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", good.alias("predicted")
+    )
