@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm import (
+    alignment,
     bpe,
     decontaminate,
     exact_dedup,
@@ -93,3 +94,8 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return text_quality.score_quality(documents, model).select(
         "doc_id", held_out.alias("held_out"), "score", good.alias("predicted")
     )
+
+
+def tokenizer_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies match in every document."""
+    return alignment.align_tokens(_table(spark, sf_dir, "documents"), digests=True)
