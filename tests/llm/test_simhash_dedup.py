@@ -7,7 +7,7 @@ import pytest
 import xxhash
 
 from vitrine.llm import simhash_dedup
-from vitrine.llm.components import connected_components
+from vitrine.operators.components import connected_components
 from vitrine.llm.simhash_dedup import near_duplicates, search_tree, simhash
 
 

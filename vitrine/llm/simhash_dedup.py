@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.batches import map_columns
-from vitrine.llm.components import connected_components
+from vitrine.operators.components import connected_components
 from vitrine.session import shared_dir
 
 BITS = 64
