@@ -34,6 +34,19 @@ def write_skewed_tables(spark) -> str:
         .alias("colors"),
         F.concat(F.lit("feed_"), (x % 17).cast("string"), F.lit(".csv")).alias("feedFile"),
         (base + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), x)).alias("ingestedAt"),
+        F.when(x % 11 == 0, F.lit(None)).otherwise(
+            F.concat(F.lit("Soft Black shoe No "), (x % 700).cast("string"), F.repeat(F.lit(" with laces"), x % 7))
+        ).alias("name"),
+        F.concat(
+            F.date_format(base + F.make_dt_interval((x * 31) % 400), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
+            F.lit(", 2020-02-30T00:00:00Z,n/a,"),
+            F.date_format(base + F.make_dt_interval((x * 17) % 90, x % 24), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
+        ).alias("dateSeen"),
+        F.when(x % 29 == 0, F.lit("nan").cast("double")).otherwise(10.0 + x % 40).alias("priceMin"),
+        (12.0 + x % 40).alias("priceMax"),
+        F.when(x % 13 > 0, F.lit("EUR")).alias("currency"),
+        F.when(x % 7 > 0, F.concat(F.lit("Shop "), (x % 5).cast("string"))).alias("merchant"),
+        (x % 6 == 0).alias("isSale"),
     )
     repeats = rows.where(F.col("id") == "HOTID").limit(200)
     rows.unionByName(repeats).write.parquet(f"{folder}/catalog_rows.parquet")
