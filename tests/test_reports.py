@@ -83,6 +83,44 @@ def test_later_sessions_answer_from_the_store_and_add_only_what_it_lacks(spark):
     assert sorted(stored(again).inputFiles()) == files
 
 
+def test_sessions_that_fill_at_once_leave_one_answer_per_color(spark):
+    store_dir = new_run_dir(spark, "service")
+    clean = clean_catalog(edge_catalog(spark))
+    service.build_service(spark, store_dir, clean)
+    folder = data_dir("sf0.001")
+    answers = service.answer_in_sessions(spark, store_dir, lambda session: requests_of(session, folder), sessions=3)
+    log = requests_of(spark, folder)
+    stored = color_store.read_colors(spark, ResultStore(spark, store_dir).current_paths()["colors"])
+    assert spark_rows(stored) == spark_rows(color_store.answers_for(clean, color_store.requested_colors(log)))
+    assert len(answers) == 3 and all(spark_rows(a) == spark_rows(answers[0]) for a in answers)
+    assert answers[0].count() == answers[0].select("request_id").distinct().count() == log.count()
+
+
+def test_both_copies_of_an_answer_read_as_one(spark):
+    path = f"{new_run_dir(spark, 'colors')}/stored"
+    clean = clean_catalog(edge_catalog(spark))
+    asked = spark.createDataFrame([("Blue",), ("None",)], "color string")
+    for _ in range(2):  # as two sessions do that both found the colours missing
+        color_store.answers_for(clean, asked).write.mode("append").parquet(path)
+    assert sorted(r["color"] for r in color_store.read_colors(spark, path).collect()) == ["Blue", "None"]
+
+
+def test_a_build_that_stops_halfway_leaves_the_earlier_service(spark, monkeypatch):
+    store_dir = new_run_dir(spark, "service")
+    clean = clean_catalog(edge_catalog(spark))
+    service.build_service(spark, store_dir, clean)
+    before = ResultStore(spark, store_dir).current_paths()
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(service, "write_day_tables", stop)
+    with pytest.raises(RuntimeError):
+        service.build_service(spark, store_dir, clean.limit(0))
+    assert ResultStore(spark, store_dir).current_paths() == before
+    assert set(before) == {"clean", "colors", "recent", "counts"}
+
+
 def test_a_store_that_was_never_built_is_an_error(spark):
     with pytest.raises(KeyError):
         service.answer_from_store(spark, new_run_dir(spark, "service"), requests_of(spark, data_dir("sf0.001")))

@@ -2,7 +2,8 @@
 
 Each publish writes a complete new version next to the old ones and then
 records it in a small commit log; readers resolve the newest committed
-version.  A half-written table is never visible, and publishing never
+version.  Tables that belong together are written first and then committed
+in one record, so readers see all of them or none.  Publishing never
 deletes files: replacing a table means committing a newer version.  Tables
 that grow by appending (the colour store) take new files in one folder.
 """
@@ -12,6 +13,7 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,18 @@ _LOG = "_commits"
 _LOG_SCHEMA = "table_name string, version string, path string"
 
 
+def _stamp() -> str:
+    """A name that sorts by time and is never used twice."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+class Written(NamedTuple):
+    """A table that is written but not yet visible."""
+
+    name: str
+    path: str
+
+
 class ResultStore:
     """Published answer tables under one root folder."""
 
@@ -45,15 +59,26 @@ class ResultStore:
         key: Sequence[str] | str | None = None,
         partition_by: Sequence[str] | str | None = None,
     ) -> str:
-        """Write ``df`` as the new version of table ``name`` and commit it.
+        """Write ``df`` as the new version of table ``name`` and commit it; returns its path."""
+        written = self.write(name, df, key, partition_by)
+        self.commit(written)
+        return written.path
+
+    def write(
+        self,
+        name: str,
+        df: DataFrame,
+        key: Sequence[str] | str | None = None,
+        partition_by: Sequence[str] | str | None = None,
+    ) -> Written:
+        """Write ``df`` as a version of table ``name`` that readers see once it is committed.
 
         With ``key`` the rows are range-partitioned and sorted by it, so the
         files hold disjoint, ordered key ranges and a key lookup reads few
         row groups.  With ``partition_by`` the table is divided into
         folders by those columns, so a predicate on them prunes files.
         """
-        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.table_dir(name)}/{version}"
+        path = f"{self.table_dir(name)}/{_stamp()}"
         keys = [key] if isinstance(key, str) else list(key or [])
         parts = [partition_by] if isinstance(partition_by, str) else list(partition_by or [])
         out = df
@@ -70,11 +95,22 @@ class ResultStore:
         if parts:
             writer = writer.partitionBy(*parts)
         writer.parquet(path)
-        commit = self.spark.range(1).select(
-            F.lit(name).alias("table_name"), F.lit(version).alias("version"), F.lit(path).alias("path")
-        )
-        commit.coalesce(1).write.mode("append").parquet(f"{self.root}/{_LOG}")
-        return path
+        return Written(name, path)
+
+    def commit(self, *tables: Written) -> None:
+        """Make ``tables`` the current versions, all in one record."""
+        version = _stamp()
+        entries = self.spark.createDataFrame([(t.name, version, t.path) for t in tables], _LOG_SCHEMA)
+        entries.coalesce(1).write.mode("append").parquet(f"{self.root}/{_LOG}")
+
+    def current_paths(self) -> dict[str, str]:
+        """Path of the newest committed version of every table, from one look at the log.
+
+        Tables committed together are found together, whatever is published meanwhile.
+        """
+        log = read_or_empty(self.spark, f"{self.root}/{_LOG}", _LOG_SCHEMA)
+        newest = log.groupBy("table_name").agg(F.max_by("path", "version").alias("path"))
+        return {r["table_name"]: r["path"] for r in newest.collect()}
 
     def current_path(self, name: str) -> str | None:
         """Path of the newest committed version of ``name``, or None.
