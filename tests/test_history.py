@@ -136,3 +136,25 @@ def test_snapshot_changes_name_every_difference_both_ways(spark):
         [(r.table_name, r.day, r.color, r.pos, turned[r.change], r.after, r.before) for r in rows], back.schema
     ))
     assert history.snapshot_changes(spark, f"{root}/new", f"{root}/new").isEmpty()
+
+
+def test_a_withdrawn_delivery_leaves_the_earlier_snapshot(spark):
+    rows = [
+        ("gone", "Acme", "Red", "2020-01-01 00:00:00", "bad"),
+        ("back", None, "Red", "2020-01-02 00:00:00", "bad"), ("back", "Acme", "Red", "2020-01-01 00:00:00", "good"),
+        ("other", "Acme", "Tan", "2020-01-02 00:00:00", "bad"), ("other", "Acme", "Red", "2020-01-01 00:00:00", "good"),
+        ("same", "Acme", "Red", "2020-01-01 00:00:00", "bad"), ("same", "Acme", "Red", "2020-01-01 00:00:00", "good"),
+    ]
+    raw = spark.createDataFrame(
+        [(i, b, c, ts(d), f) for i, b, c, d, f in rows],
+        "id string, brand string, colors string, dateAdded timestamp, feedFile string",
+    )
+    root = new_run_dir(spark, "test-snapshots")
+    store.publish_snapshot(spark, raw, f"{root}/old")
+    before = {t: spark_rows(spark.read.parquet(f"{root}/old/{t}")) for t in store.STORE_TABLES}
+    for name in ("new", "again"):
+        history.withdraw_delivery(spark, raw, "bad", f"{root}/{name}")
+    got = {r["id"]: (r["change"], r["colors"]) for r in history.changed_listings(spark, f"{root}/old", f"{root}/new").collect()}
+    assert got == {"gone": ("removed", None), "back": ("restored", "Red"), "other": ("changed", "Red")}
+    assert history.changed_listings(spark, f"{root}/new", f"{root}/again").collect() == []
+    assert before == {t: spark_rows(spark.read.parquet(f"{root}/old/{t}")) for t in store.STORE_TABLES}

@@ -15,7 +15,7 @@ import pytest
 
 from tests.conftest import data_dir, spark_rows
 from tests.edge import ts
-from vitrine.operators import offers, search, summaries
+from vitrine.operators import offers, recovery, search, summaries
 from vitrine.operators.products import same_products
 from vitrine.operators.spans import event_spans
 from vitrine.plans import trends
@@ -221,3 +221,27 @@ def test_unusual_days_need_items_and_a_quiet_time_before(spark):
     )
     got = {(r["brand"], (r["day"] - day).days, r["cnt_before"]) for r in summaries.unusual_days(counts).collect()}
     assert got == {("a", 0, 0), ("a", 90, 5), ("b", 0, 0), ("b", 90, 111), ("b", 91, 24)}
+
+
+def test_recovered_listings(spark):
+    new, old = "2020-02-01 00:00:00", "2020-01-01 00:00:00"
+    rows = [
+        ("clean", new, "Acme", "Red", None), ("other", new, "Acme Sport", "Red", None), ("void", new, "", "Red", None),
+        ("survivor", new, "Bolt", None, None), ("survivor", old, "Dune", "Blue", None),
+        ("offer", new, None, "Tan", None), ("offer", old, "Dune", "Blue", None),
+        ("title", new, None, "Tan", "Acme Sport shoe"), ("title2", new, None, "Tan", "Acme Sporty shoe"),
+        ("whole", new, None, "Tan", "Acme Sport"), ("unknown", new, None, "Tan", "Acmes shoe"),
+        ("long", new, None, "Tan", "Acme Sportive" * 500), ("dateless", None, "Bolt", "Tan", None),
+        ("nocolor", new, None, None, "Acme shoe"), ("nocolor", old, "Bolt", None, None),
+    ]
+    raw = spark.createDataFrame(
+        [(i, ts(d), b, c, n, ts(new)) for i, d, b, c, n in rows * 2],
+        "id string, dateAdded timestamp, brand string, colors string, name string, ingestedAt timestamp",
+    )
+    got = {r["id"]: (r["brand"], r["colors"], r["brand_source"]) for r in recovery.recovered_listings(raw).collect()}
+    assert got == {
+        "survivor": ("Bolt", "Blue", "survivor"), "offer": ("Dune", "Tan", "offer"),
+        "title": ("Acme Sport", "Tan", "title"), "title2": ("Acme", "Tan", "title"),
+        "whole": ("Acme Sport", "Tan", "title"), "long": ("Acme", "Tan", "title"),
+    }
+    assert recovery.recovered_listings(raw.limit(0)).collect() == []

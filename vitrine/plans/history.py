@@ -14,6 +14,7 @@ from vitrine.plans.catalog import catalog
 from vitrine.plans.colors import TOP_K
 from vitrine.plans.days import requests_of
 from vitrine.plans.store import publish_snapshot
+from vitrine.schema import CLEAN_SCHEMA
 from vitrine.session import new_run_dir
 from vitrine.sources.store import ResultStore
 
@@ -42,6 +43,24 @@ spans AS (SELECT *, lead(arrived) OVER (PARTITION BY id ORDER BY arrived) AS unt
 SELECT id, brand, colors, dateAdded, arrived AS valid_from, until AS valid_to
 FROM spans WHERE brand IS NOT NULL AND colors IS NOT NULL AND dateAdded IS NOT NULL
 """
+# DuckDB: the clean catalogue over all rows and over those of the other deliveries.
+_CLEAN_OF = """
+  SELECT * FROM (
+    SELECT id, brand, colors, dateAdded FROM {rows}
+    QUALIFY row_number() OVER (PARTITION BY id
+      ORDER BY dateAdded DESC NULLS LAST, brand NULLS LAST, colors NULLS LAST) = 1)
+  WHERE brand IS NOT NULL AND colors IS NOT NULL AND dateAdded IS NOT NULL"""
+DELIVERY_WITHDRAWAL_SQL = f"""
+WITH largest AS (SELECT feedFile FROM catalog_rows GROUP BY feedFile ORDER BY count(*) DESC, feedFile LIMIT 1),
+others AS (SELECT * FROM catalog_rows WHERE feedFile NOT IN (SELECT feedFile FROM largest)),
+before AS ({_CLEAN_OF.format(rows="catalog_rows")}),
+after AS ({_CLEAN_OF.format(rows="others")})
+SELECT coalesce(a.id, b.id) AS id,
+  CASE WHEN a.id IS NULL THEN 'removed' WHEN b.id IS NULL THEN 'restored' ELSE 'changed' END AS change,
+  a.brand, a.colors, a.dateAdded
+FROM before b FULL JOIN after a ON a.id = b.id
+WHERE a.id IS NULL OR b.id IS NULL OR (a.brand, a.colors, a.dateAdded) <> (b.brand, b.colors, b.dateAdded)
+"""
 
 
 def catalog_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,3 +175,35 @@ def snapshot_changes(spark: SparkSession, old_dir: str, new_dir: str) -> DataFra
             )
         )
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def delivery_withdrawal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the largest delivery out of a published snapshot; returns every listing that this changes."""
+    raw = catalog(spark, data_dir)
+    root = new_run_dir(spark, "snapshots")
+    publish_snapshot(spark, raw, f"{root}/with")
+    sizes = raw.groupBy("feedFile").agg(F.count(F.lit(1)).alias("rows"))
+    largest = sizes.orderBy(F.desc("rows"), "feedFile").first()
+    withdraw_delivery(spark, raw, largest and largest["feedFile"], f"{root}/without")
+    return changed_listings(spark, f"{root}/with", f"{root}/without")
+
+
+def withdraw_delivery(spark: SparkSession, raw: DataFrame, delivery: str | None, snapshot_dir: str) -> DataFrame:
+    """Publish a new snapshot as if ``delivery`` had never arrived; returns its manifest.
+
+    Earlier snapshots are left as they are, so they can still be gone back to.
+    """
+    return publish_snapshot(spark, raw.where(~F.col("feedFile").eqNullSafe(F.lit(delivery))), snapshot_dir)
+
+
+def changed_listings(spark: SparkSession, old_dir: str, new_dir: str) -> DataFrame:
+    """``id, change, brand, colors, dateAdded`` of listings that differ between two snapshots.
+
+    ``change`` is ``removed``, ``restored`` or ``changed``; the values are those
+    of the new snapshot, null where it lacks the listing.
+    """
+    old, new = (spark.read.schema(CLEAN_SCHEMA).parquet(f"{d}/clean") for d in (old_dir, new_dir))
+    values = F.struct("brand", "colors", "dateAdded")
+    both = old.select("id", values.alias("old")).join(new.select("id", values.alias("new")), "id", "full")
+    change = F.when(F.col("new").isNull(), "removed").when(F.col("old").isNull(), "restored").otherwise("changed")
+    return both.where(~F.col("old").eqNullSafe(F.col("new"))).select("id", change.alias("change"), "new.*")

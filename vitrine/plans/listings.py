@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.operators import offers, search
+from vitrine.operators import offers, recovery, search
 from vitrine.operators.clean import clean_catalog
 from vitrine.operators.products import same_products
 from vitrine.plans.catalog import catalog
@@ -81,6 +81,23 @@ SELECT DISTINCT a.id, a.currency, a.merchant AS low_merchant, a.priceMax AS low_
 FROM offers a JOIN offers b ON a.id = b.id AND a.currency = b.currency AND a.priceMax < b.priceMin
   AND a.since <= b.until AND b.since <= a.until
 """
+RECOVERED_LISTINGS_SQL = NAMED_CTES + """,
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY id
+    ORDER BY dateAdded DESC NULLS LAST, brand ASC NULLS LAST, colors ASC NULLS LAST) AS n FROM projected),
+merged AS (
+  SELECT id, first(brand ORDER BY n) FILTER (brand IS NOT NULL) AS brand, first(brand ORDER BY n) AS chosen,
+    first(colors ORDER BY n) FILTER (colors IS NOT NULL) AS colors, max(dateAdded) AS dateAdded
+  FROM numbered WHERE id NOT IN (SELECT id FROM clean) GROUP BY id),
+titled AS (
+  SELECT m.*, (
+    SELECT max_by(c.brand, length(c.brand)) FROM (SELECT DISTINCT brand FROM clean WHERE brand <> '') c
+    WHERE starts_with(names.name || ' ', c.brand || ' ')) AS title
+  FROM merged m LEFT JOIN names USING (id))
+SELECT id, coalesce(brand, title) AS brand, colors, dateAdded,
+  CASE WHEN chosen IS NOT NULL THEN 'survivor' WHEN brand IS NOT NULL THEN 'offer' ELSE 'title' END AS brand_source
+FROM titled WHERE coalesce(brand, title) IS NOT NULL AND colors IS NOT NULL AND dateAdded IS NOT NULL
+"""
 
 
 def named_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,3 +127,8 @@ def listing_availability(spark: SparkSession, data_dir: str) -> DataFrame:
 def merchant_price_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings that were on offer at two prices at the same time."""
     return offers.price_conflicts(catalog(spark, data_dir))
+
+
+def recovered_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings that cleaning drops, completed from their other offers and their title."""
+    return recovery.recovered_listings(catalog(spark, data_dir))
