@@ -7,6 +7,8 @@ from vitrine.llm.decontaminate import benchmark_matches
 
 
 def shingles(words):
+    if len(words) < 5:
+        return Counter([tuple(words)])
     return Counter(tuple(words[k : k + 5]) for k in range(len(words) - 4))
 
 
@@ -20,24 +22,26 @@ def test_matches_equal_all_windows(spark):
     vocabulary = [f"w{k}" for k in range(300)]
     items = {k: rng.choices(vocabulary, k=rng.randrange(20, 60)) for k in range(25)}
     items[90] = ["one", "two", "three"]  # shorter than a shingle
+    items[92] = ["a", "short", "item", "here"]
+    items[93] = ["just", "one", "whole", "shingle", "long"]
     items[91] = ["la", "di", "da"] * 9
     docs = {}
     for k in range(120):
         words = rng.choices(vocabulary, k=rng.randrange(0, 120))
         if k % 3:
-            passage = list(items[rng.choice([*range(25), 91])])
+            passage = list(items[rng.choice([*range(25), *range(90, 94)])])
             for _ in range(rng.randrange(4)):
                 place = rng.choice([0, -1, rng.randrange(len(passage))])
                 passage[place] = rng.choice(vocabulary)
             cut = rng.randrange(len(words) + 1)
             words[cut:cut] = passage
         docs[k] = words
+    docs[501] = ["so", *items[90], "and", *items[92], "then", *items[93], *items[90][:2]]
     docs[500] = items[3] * 2
     want = {}
     for d, words in docs.items():
         for i, item in items.items():
-            starts = range(len(words)) if len(item) >= 5 else ()
-            best = max((similarity(words[s : s + len(item)], item) for s in starts), default=0)
+            best = max((similarity(words[s : s + len(item)], item) for s in range(len(words))), default=0)
             if best >= 0.8:
                 want[d, i] = round(best, 6)
     rows = [(d, f"«{', '.join(words).upper()}!»", 1) for d, words in docs.items()]
@@ -54,5 +58,6 @@ def test_matches_equal_all_windows(spark):
     assert all(0.8 <= v <= want[k] for k, v in got.items())
     assert sum(want[k] == v for k, v in got.items()) >= 0.9 * len(got)
     assert (500, 3) in got and len(want) > 40
+    assert {i for _, i in got} >= {90, 92, 93}
     assert benchmark_matches(doc_table, bench_table.limit(0)).collect() == []
     assert benchmark_matches(doc_table.limit(0), bench_table).collect() == []

@@ -16,6 +16,8 @@ All steps are DataFrame expressions.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,6 +45,11 @@ def _runs(words: str, length: int = SHINGLE_WORDS, step: int = 1) -> Column:
     )
 
 
+def _shingles(words: str) -> Column:
+    """Hashes of all shingles; a text shorter than one is a shingle as a whole."""
+    return F.when(F.size(words) < SHINGLE_WORDS, F.array(F.xxhash64(words))).otherwise(_runs(words))
+
+
 def _weighted(shingles: str) -> Column:
     """Shingles numbered by occurrence, so that comparing sets compares counts."""
     return F.expr(
@@ -76,7 +83,7 @@ def _signed(df: DataFrame, *keep: str) -> DataFrame:
         "aggregate(sequence(0, 63), 0L, (print, b) -> print | "
         f"if(2 * ({count}) > size, shiftleft(1L, b), 0L))"
     )
-    hashed = _once(df, *keep, hashes=F.expr("transform(words, w -> xxhash64(w))"), runs=_runs("words"))
+    hashed = _once(df, *keep, hashes=F.expr("transform(words, w -> xxhash64(w))"), runs=_shingles("words"))
     lanes = F.expr(f"array({', '.join(counts)})")
     counted = _once(hashed, *keep, lanes=lanes, size=F.size("hashes"), shingles=_weighted("runs"))
     return _once(counted, *keep, print=bits, shingles=F.col("shingles"))
@@ -94,6 +101,32 @@ def _blocks() -> Column:
     )
 
 
+def _window_starts(cut: DataFrame, items: DataFrame) -> DataFrame:
+    """``id, length, start`` of every window of ``cut`` that may hold an item of that length.
+
+    Runs are as long as the length of an item allows.  An item shorter than a
+    shingle is looked for whole, at every word.
+    """
+    short = F.col("length") < SHINGLE_WORDS
+    run = F.when(short, F.col("length")).otherwise(F.least(F.lit(SHINGLE_WORDS), F.expr("(length + 1) div 2")))
+    sized = items.withColumns({"run": run.cast("int"), "step": F.when(short, 1).otherwise(run).cast("int")})
+    parts = []
+    for run, step in sized.select("run", "step").distinct().collect() or [(SHINGLE_WORDS, SHINGLE_WORDS)]:
+        anchors = (
+            sized.where((F.col("run") == run) & (F.col("step") == step))
+            .select("length", F.posexplode(_runs("words", run)).alias("offset", "hash"))
+            .distinct()
+            .checkpoint()
+        )
+        start = F.col("at") * step - F.col("offset")
+        parts.append(
+            cut.select("id", F.posexplode(_runs("words", run, step)).alias("at", "hash"))
+            .join(hint_by_size(anchors), "hash")
+            .select("id", "length", F.greatest(start, F.lit(0)).alias("start"))
+        )
+    return reduce(DataFrame.unionByName, parts).distinct().checkpoint()
+
+
 def benchmark_matches(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -106,32 +139,19 @@ def benchmark_matches(
     """One row per document and benchmark item that it holds, whole or nearly so.
 
     Returns the ids, the best ``similarity`` and ``start_word``, where that window
-    starts.  Null texts and items of fewer than five words match nothing; rows that
-    repeat an id count as one document.  Either table may be empty.
+    starts.  Items of fewer than five words match where exactly these words stand, so
+    leave out those too common to tell anything.  Null texts and items without words
+    match nothing; rows that repeat an id count as one document.  Either table may be
+    empty.
     """
     shared_dir(docs.sparkSession)
     items = (
         benchmark.select(F.col(item_col).alias("item"), words_of(F.col(item_text_col)).alias("words"))
-        .where(F.size("words") >= SHINGLE_WORDS)
         .withColumn("length", F.size("words"))
-    )
-    shortest = items.agg(F.min("length")).first()[0] or SHINGLE_WORDS
-    run = min(SHINGLE_WORDS, (shortest + 1) // 2)
-    anchors = (
-        items.select("length", F.posexplode(_runs("words", run)).alias("offset", "run"))
-        .distinct()
-        .checkpoint()
+        .where("length > 0")
     )
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    cut = texts.select("id", words_of(F.col("text")).alias("words"))
-    start = F.col("at") * run - F.col("offset")
-    starts = (
-        cut.select("id", F.posexplode(_runs("words", run, run)).alias("at", "run"))
-        .join(hint_by_size(anchors), "run")
-        .select("id", "length", F.greatest(start, F.lit(0)).alias("start"))
-        .distinct()
-        .checkpoint()
-    )
+    starts = _window_starts(texts.select("id", words_of(F.col("text")).alias("words")), items)
     places = starts.groupBy("id").agg(F.collect_list(F.struct("start", "length")).alias("places"))
     held = _once(texts.join(hint_by_size(places), "id"), "id", "places", words=words_of(F.col("text")))
     windows = held.select("id", "words", F.inline("places")).select(
