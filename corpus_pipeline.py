@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,26 +15,34 @@ from vitrine.session import new_run_dir
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
-ROW_KEY = "row_key"
+KEY_MARK = "corpus_pipeline.row_key"  # in the metadata of the column that holds the keys
 
 
-def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``docs`` with a key for every row in ``ROW_KEY``, whatever its id is.
+def row_key(docs: DataFrame) -> str | None:
+    """The column with the keys of :func:`with_row_keys`, told by its metadata, not its name."""
+    return next((f.name for f in docs.schema if KEY_MARK in f.metadata), None)
+
+
+def with_row_keys(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a key for every row, whatever its id is, and the name of that column.
 
     Rows without keys are first written with them to the shared folder, so that
     a key means the same row each time it is read.  Later stages keep the keys.
+    The column gets a name that ``docs`` doesn't have.
     """
-    if ROW_KEY in docs.columns:
-        return docs
+    if (key := row_key(docs)) is not None:
+        return docs, key
+    taken = {c.lower() for c in docs.columns}
+    key = next(name for n in count() if (name := "row_key" + "_" * n) not in taken)
     path = new_run_dir(spark, "keyed")
-    docs.withColumn(ROW_KEY, F.monotonically_increasing_id()).write.parquet(path)
-    return spark.read.parquet(path)
+    docs.withColumn(key, F.monotonically_increasing_id().alias(key, metadata={KEY_MARK: True})).write.parquet(path)
+    return spark.read.parquet(path), key
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` without the rows whose keys are in the only column of ``dropped``."""
     keys = dropped.distinct().toDF("dropped_key").checkpoint()
-    return docs.join(hint_by_size(keys), docs[ROW_KEY] == keys["dropped_key"], "left_anti")
+    return docs.join(hint_by_size(keys), docs[row_key(docs)] == keys["dropped_key"], "left_anti")
 
 
 def spare_copies(docs: DataFrame, groups: DataFrame, largest: bool) -> DataFrame:
@@ -42,40 +51,41 @@ def spare_copies(docs: DataFrame, groups: DataFrame, largest: bool) -> DataFrame
     The row with the largest or else the smallest id stays, and one without an id
     only if no row of its group has one.
     """
-    members = groups.join(docs.select(ROW_KEY, "doc_id"), ROW_KEY).checkpoint()
-    rank = F.struct("doc_id", ROW_KEY) if largest else F.struct(F.isnull("doc_id"), "doc_id", ROW_KEY)
+    ids = docs.select(F.col(row_key(docs)).alias("key"), "doc_id")
+    members = groups.toDF("key", "group").join(ids, "key").checkpoint()
+    rank = F.struct("doc_id", "key") if largest else F.struct(F.isnull("doc_id"), "doc_id", "key")
     best = F.max(rank) if largest else F.min(rank)
-    stay = members.groupBy("group").agg(best[ROW_KEY].alias(ROW_KEY))
-    return members.select(ROW_KEY).join(stay.select(ROW_KEY), ROW_KEY, "left_anti")
+    stay = members.groupBy("group").agg(best["key"].alias("key"))
+    return members.select("key").join(stay.select("key"), "key", "left_anti")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents without text in a known language."""
-    docs = with_row_keys(spark, docs)
-    return without(docs, jobs.languages_of(docs, ROW_KEY).where("not accepted").select(ROW_KEY))
+    docs, key = with_row_keys(spark, docs)
+    return without(docs, jobs.languages_of(docs, key).where("not accepted").select(key))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the largest id of each group of equal texts."""
-    docs = with_row_keys(spark, docs)
-    found = exact_dedup.exact_duplicates(docs, id_col=ROW_KEY).where("group_size > 1")
-    return without(docs, spare_copies(docs, found.select(ROW_KEY, F.col("keep_id").alias("group")), largest=True))
+    docs, key = with_row_keys(spark, docs)
+    found = exact_dedup.exact_duplicates(docs, id_col=key).where("group_size > 1")
+    return without(docs, spare_copies(docs, found.select(key, F.col("keep_id").alias("group")), largest=True))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near duplicates."""
-    docs = with_row_keys(spark, docs)
+    docs, key = with_row_keys(spark, docs)
     found = simhash_dedup.near_duplicates(
-        docs, id_col=ROW_KEY, shingle=jobs.SIMHASH_WORDS, radius=jobs.SIMHASH_BITS
+        docs, id_col=key, shingle=jobs.SIMHASH_WORDS, radius=jobs.SIMHASH_BITS
     )
-    return without(docs, spare_copies(docs, found.select(ROW_KEY, F.col("component_id").alias("group")), largest=False))
+    return without(docs, spare_copies(docs, found.select(key, F.col("component_id").alias("group")), largest=False))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold a benchmark item."""
-    docs = with_row_keys(spark, docs)
+    docs, key = with_row_keys(spark, docs)
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return without(docs, decontaminate.benchmark_matches(docs, benchmark, id_col=ROW_KEY).select(ROW_KEY))
+    return without(docs, decontaminate.benchmark_matches(docs, benchmark, id_col=key).select(key))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
