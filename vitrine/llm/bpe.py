@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from vitrine.llm.batches import map_columns
 
 SHORT_WORD = 64  # longer words are merged with a heap
-WORDS_KEPT = 500_000  # about 130 MB in a worker
+WORDS_KEPT = 150_000  # about 50 MB, which a worker keeps between jobs
 NO_MERGE = 1 << 60
 
 
