@@ -31,7 +31,7 @@ PRIOR_ROWS = 20.0  # rows that the wider prior counts for
 SUFFIX_LANGUAGES = {
     "at": "de", "de": "de", "ar": "es", "es": "es", "mx": "es", "fr": "fr",
     "au": "en", "uk": "en", "us": "en", "it": "it", "nl": "nl", "pl": "pl", "pt": "pt",
-}
+}
 
 #: ASCII letters in lower case, bytes of other scripts as they are, all else a space.
 LETTERS = bytes(b | 32 if chr(b & 127).isalpha() and b < 128 else b if b > 127 else 32 for b in range(256))
@@ -169,7 +169,7 @@ def identify_languages(
         """Log chance of each language's texts to be so named; even for unknown names."""
         others = (1 - trust) / max(1, len(languages) - 1)
         chances = [[trust if x == n else others for x in languages] if n in languages
-                   else [1.0] * len(languages) for n in named]
+                   else [1.0] * len(languages) for n in named]
         return np.log(np.array(chances).reshape(len(named), len(languages)))
 
     def fuse(columns: dict[str, list]) -> dict[str, list]:
