@@ -16,9 +16,9 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from vitrine.plans import catalog, colors, days, feed, history, quality, reports, service, store
+from vitrine.plans import catalog, colors, days, feed, history, listings, quality, reports, service, store, trends
 
-MODULES = (catalog, days, colors, store, feed, quality)
+MODULES = (catalog, days, colors, store, feed, quality, history, reports, listings, trends, service)
 
 
 def jobs() -> dict:
