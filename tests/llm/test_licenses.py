@@ -27,7 +27,7 @@ def test_phrases_equal_a_plain_search(spark):
     rng = random.Random(6)
     parts = ["MIT", "license", "License", "apache", "general", "public", "é", "x9", "licensed under the", "2.0"]
     texts = [rng.choice(["", "-", "\n"]) + rng.choice([" ", ", ", "_", "\n"]).join(rng.choices(parts, k=rng.randrange(40)))
-             for _ in range(300)]
+             for _ in range(300)]
     texts += [None, "", "MIT license " * 20_000, "mit licenses", "permit license", "MIT-License", "·mit license"]
     rows = [(k, t, 1) for k, t in enumerate(texts)] + [(5, texts[5], 1), (None, "the MIT license", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, row int")

@@ -84,7 +84,7 @@ def test_spans_anywhere_in_a_long_line_of_numbers():
 
 def test_rows(spark):
     rows = [(1, None), (2, ""), (3, "mail a.b@c.org, call (555) 123-4567 or 4111 1111 1111 1112."), (3, "No. 12 of 2020"),
-            (None, "10.0.0.1"), (5, "9" * 200_000), (6, "1.1." * 60_000), (7, "a@" * 60_000), (8, "+1" * 50_000)]
+            (None, "10.0.0.1"), (5, "9" * 200_000), (6, "1.1." * 60_000), (7, "a@" * 60_000), (8, "+1" * 50_000)]
     docs = spark.createDataFrame([(t, i, "x") for i, t in rows], "text string, doc_id long, spans string")
     got = {(r.doc_id, r.spans) for r in pd.find_personal_data(docs).where("doc_id < 5 or doc_id is null").collect()}
     assert got == {(1, ""), (2, ""), (3, "email:5:14,card:39:58,phone:21:35"), (3, ""), (None, "ip:0:8")}

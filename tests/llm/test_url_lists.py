@@ -44,11 +44,11 @@ def test_odd_rows(spark):
         (1, None, day(5), None), (2, "http://bad.org/", None, None), (3, "no address", day(5), None),
         (4, "//bad.org./x", day(5), None), (4, "//bad.org./x", day(5), None), (None, "https://bad.org", day(5), None),
         (5, "http://bad.org", day(2), None), (6, "http://" + "a." * 500 + "bad.org", day(3), None),
-    ]
+    ]
     captures = spark.createDataFrame(rows, CAPTURES)
     entries = spark.createDataFrame(
         [("bad.org", "block", day(3), None), (None, "block", day(1), None), ("bad.org", "odd", day(4), None),
-         ("bad.org", "block", None, None)], ENTRIES)
+         ("bad.org", "block", None, None)], ENTRIES)
     got = sorted((str(r.page_id), r.blocked) for r in judge_captures(captures, entries).collect())
     assert got == [("1", False), ("2", False), ("3", False), ("4", True), ("4", True), ("5", False), ("6", True), ("None", True)]
     assert judge_captures(captures.limit(0), entries).collect() == []

@@ -213,7 +213,7 @@ def page_texts(
     ).withColumns({
         "host": F.coalesce(host_of(F.col("url")), F.lit("")),
         "path": F.regexp_extract("url", r"//[^/?#]*([^#]*)", 1),
-    })
+    })
     kind = rows.schema["id"].dataType.simpleString()
     result = rows.select("id", "url", F.lit("").alias("text"), F.lit(0).cast("long").alias("n_chars")).schema
     arrow = to_arrow_schema(result)

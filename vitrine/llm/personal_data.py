@@ -185,13 +185,13 @@ def made_up_example(rng: random.Random) -> tuple[str, list[Span]]:
         "phone": lambda: rng.choice([
             f"+{rng.randrange(1, 99)} ({number(3)}) {number(3, 4, by='-')}", f"({number(3)}) {number(3, 4, by='-')}",
             f"+{number(2)} {number(3, 3, 4, by=' ')}", number(3, 3, 4, by=rng.choice("-."))]),
-    }
+    }
     plain = [
         lambda: number(rng.randrange(1, 9)), lambda: f"{rng.randrange(1900, 2100)}-{number(2, 2, by='-')}",
         lambda: number(rng.randrange(1, 4), 2, by="."), lambda: number(2, 2, by=":"), lambda: name() + number(2),
         lambda: "".join(rng.choices("0123456789abcdef", k=rng.choice([8, 32, 40]))), lambda: number(1, 3, 3, by=","),
         lambda: number(1, 1, 2, by="."), lambda: "@" + name(), lambda: number(rng.randrange(20, 40)),
-    ]
+    ]
     text, spans = "", []
     for _ in range(rng.randrange(1, 4)):
         text += " " if text else ""
