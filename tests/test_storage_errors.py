@@ -49,7 +49,7 @@ def test_one_surviving_row_per_id(spark):
     rows = [
         ("a", "x", "Red", 5, "f1"), ("a", "x", "Red", 5, "f1"), ("a", "x", "Red", 5, "f2"), ("a", "x", "Red", 3, "f2"),
         ("b", "x", "Red", 1, "f1"), ("b", "x", "Red", 9, "f3"), ("c", None, None, None, "f2"),
-    ]
+    ]
     raw = spark.createDataFrame(rows, "id string, brand string, colors string, day int, feedFile string").selectExpr(
         "*", "timestamp_seconds(day * 86400) as dateAdded", "timestamp_seconds(864000) as ingestedAt"
     )
