@@ -58,6 +58,56 @@ def test_page_that_breaks_off():
     assert main_text(page_lines("<article><p>One &amp</p><p>Two</p><p cla"), []) == "One &\nTwo"
 
 
+def test_names_around_the_article_do_not_remove_it():
+    story = "<h1>Title</h1><p>A story of some length.</p>"
+    menu = "<div>Home</div><div class=sidebar>Links</div>"
+    for body in (
+        f"<form id=aspnet>{menu}{story}</form>",
+        f"<div class='content has-sidebar'>{menu}{story}</div>",
+        f"<div class='sidebar-right'>{menu}{story}</div>",
+        f"{menu}<article class='post category-social'>{story}</article><div class=comments>{'<p>Long comment' * 9}</div>",
+        f"{menu}<main class=social>{story}</main><ol id=comments><li><article>{'Me too! ' * 2}</article></ol>",
+    ):
+        text = main_text(page_lines(page(body)), page_lines(page("<div>Home</div><p>Other")))
+        assert text == "Title\nA story of some length.", body
+
+
+def test_teasers_beside_a_plain_story():
+    html = "<article><p>Read this next</p></article><div><p>The story itself, which is longer.</p></div>"
+    assert main_text(page_lines(page(html)), []) == "The story itself, which is longer."
+
+
+def test_inline_elements_do_not_split_a_line():
+    cases = {
+        "<p>one <script>x()</script>two": "one two",
+        "<p>one <svg><text>x</text></svg> <button>Go</button> two": "one two",
+        "<p>Good text <span class='share'>S</p><p>More": "Good text\nMore",
+        "<p>Good <span class=share>S<p>More": "Good\nMore",
+        "<p>I <3 you": "I <3 you",
+    }
+    for html, text in cases.items():
+        assert main_text(page_lines(html), []) == text
+
+
+def test_reprints_and_partitions(spark):
+    body = "<div>Site</div><div>%s</div>" + "".join(f"<p>Line {k} of a story %s.</p>" for k in range(12))
+    rows = [(k, f"http://a.org/{k:04}", page(body % ((f"Title {k}",) + (f"no {k // 3}",) * 12))) for k in range(90)]
+    rows += [(1000 + k, "http://b.org/x", page(body % ((f"Copy {k}",) + ("so",) * 12))) for k in range(30)]
+    rows += [(2000 + k, f"http://c.org/{k}", page(f"<p>Own {k}<p>Frame")) for k in range(2500)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = []
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    for parts in (1, 37):
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+        got.append({r.page_id: r.text for r in page_texts(pages.repartition(parts)).collect()})
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert got[0] == got[1] and len(got[0]) == len(rows)
+    story = "\n".join(f"Line {k} of a story no %s." for k in range(12))
+    assert all(got[0][k] == f"Title {k}\n" + story.replace("%s", str(k // 3)) for k in range(90))
+    assert all(got[0][1000 + k].startswith(f"Site\nCopy {k}\nLine 0 of a story so.") for k in range(30))
+    assert all(got[0][2000 + k] == f"Own {k}" for k in range(2500))
+
+
 def test_pages_of_hosts(spark):
     rows = []
     for k in range(40):
