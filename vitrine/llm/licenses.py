@@ -1,8 +1,8 @@
 """Find licence statements in documents by ordered signature rules.
 
-A rule is a regular expression over words with a label and a priority.  A rule is
-only tried on documents that hold its keyword.  Detections become intervals of
-words, and one that lies within another of the same or a higher priority is
+A rule is a regular expression over words with a label and a priority.  It is only
+tried on documents that hold one of its keywords, and every text that it matches
+holds one of them, so that this changes no result.  Detections become intervals of words, and one that lies within another of the same or a higher priority is
 suppressed: "MIT license" says nothing more than the "released under the MIT
 license" around it.
 
@@ -12,6 +12,7 @@ All steps are DataFrame expressions.
 from __future__ import annotations
 
 import itertools
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,57 +20,94 @@ from pyspark.sql import functions as F
 from vitrine.session import shared_dir
 
 NOT_A_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 #: Phrases that always count, with their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-VERSION = r"(?: licen[sc]e)?(?: version| v)?"
-#: label: keyword, then what the licence is called, in lower-cased words.
+LICENSE = "licen[sc]e"
+
+
+def _version(number: str) -> str:
+    """``2 0`` also as version 2, v2 and v2 0."""
+    major, _, minor = number.partition(" ")
+    return f"(?: {LICENSE})?(?: version| v)? ?v?{major}" + (f"(?: {minor})?" if minor == "0" else f" {minor}" if minor else "")
+
+
+GPL = "(?:gnu )?(?:gpl|general public)"
+LGPL = "(?:gnu )?(?:lgpl|(?:lesser|library) general public)"
+AGPL = "(?:gnu )?(?:agpl|affero general public)"
+CC = "(?:cc|creative commons)"
+BY, NC, ND, SA = "(?:by|attribution)", "(?:nc|non ?commercial)", "(?:nd|no ?deriv(?:ative)?s)", "(?:sa|share ?alike)"
+CC_WORDS = ("cc", "creative commons")
+#: label: keywords, then what the licence is called, in lower-cased words.  A keyword begins a word.
 NAMES = {
-    "afl-3.0": ("academic", f"academic free{VERSION} 3(?: 0)?"),
-    "agpl-3.0": ("affero", f"(?:gnu )?affero general public{VERSION} 3(?: 0)?"),
-    "apache-1.1": ("apache", f"apache(?: software)?{VERSION} 1 1"),
-    "apache-2.0": ("apache", f"apache(?: software)?{VERSION} 2(?: 0)?"),
-    "artistic-2.0": ("artistic", f"artistic{VERSION} 2(?: 0)?"),
-    "bsd": ("bsd", "bsd"),
-    "bsd-2-clause": ("bsd", "(?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd)"),
-    "bsd-3-clause": ("bsd", "(?:bsd 3 clause|3 clause bsd|new bsd|revised bsd|modified bsd)"),
-    "bsl-1.0": ("boost", f"boost(?: software)?{VERSION}(?: 1(?: 0)?)?"),
-    "cc-by-3.0": ("by", "(?:cc|creative commons) (?:by|attribution) 3 0"),
-    "cc-by-4.0": ("by", "(?:cc|creative commons) (?:by|attribution) 4 0"),
-    "cc-by-nc-4.0": ("nc", "(?:cc|creative commons) by nc 4 0"),
-    "cc-by-nc-nd-4.0": ("nd", "(?:cc|creative commons) by nc nd 4 0"),
-    "cc-by-nc-sa-4.0": ("sa", "(?:cc|creative commons) by nc sa 4 0"),
-    "cc-by-nd-4.0": ("nd", "(?:cc|creative commons) by nd 4 0"),
-    "cc-by-sa-3.0": ("sa", "(?:cc|creative commons) by sa 3 0"),
-    "cc-by-sa-4.0": ("sa", "(?:cc|creative commons) by sa 4 0"),
-    "cc0-1.0": ("cc0", "cc0(?: 1 0)?"),
-    "cddl-1.0": ("cddl", f"cddl{VERSION}(?: 1 0)?"),
-    "cecill-2.1": ("cecill", f"cecill{VERSION}(?: 2 1)?"),
-    "epl-1.0": ("eclipse", f"eclipse public{VERSION} 1(?: 0)?"),
-    "epl-2.0": ("eclipse", f"eclipse public{VERSION} 2(?: 0)?"),
-    "eupl-1.2": ("eupl", f"eupl{VERSION}(?: 1 2)?"),
-    "gfdl-1.3": ("documentation", f"(?:gnu )?free documentation{VERSION}(?: 1 3)?"),
-    "gpl-2.0": ("public", f"(?:gnu )?general public{VERSION} 2(?: 0)?"),
-    "gpl-3.0": ("public", f"(?:gnu )?general public{VERSION} 3(?: 0)?"),
-    "isc": ("isc", "isc"),
-    "lgpl-2.1": ("lesser", f"(?:gnu )?lesser general public{VERSION} 2 1"),
-    "lgpl-3.0": ("lesser", f"(?:gnu )?lesser general public{VERSION} 3(?: 0)?"),
-    "mit": ("mit", "(?:mit|expat)"),
-    "mpl-1.1": ("mozilla", f"mozilla public{VERSION} 1 1"),
-    "mpl-2.0": ("mozilla", f"mozilla public{VERSION} 2(?: 0)?"),
-    "ms-pl": ("microsoft", "microsoft public"),
-    "odbl-1.0": ("database", f"(?:open data commons )?open database{VERSION}(?: 1 0)?"),
-    "ofl-1.1": ("font", f"(?:sil )?open font{VERSION}(?: 1 1)?"),
-    "osl-3.0": ("open", f"open software{VERSION} 3(?: 0)?"),
-    "postgresql": ("postgresql", "postgresql"),
-    "python-2.0": ("python", f"python(?: software foundation)?{VERSION}(?: 2(?: 0)?)?"),
-    "unlicense": ("unlicense", "unlicense"),
-    "wtfpl": ("wtfpl", "wtfpl"),
-    "zlib": ("zlib", "zlib"),
+    "afl-3.0": (["academic free", "afl"], "(?:academic free|afl)" + _version("3 0")),
+    "agpl": (["agpl", "affero"], AGPL),
+    "agpl-3.0": (["agpl", "affero"], AGPL + _version("3 0")),
+    "apache": (["apache"], "apache(?: software)?"),
+    "apache-1.1": (["apache"], "apache(?: software)?" + _version("1 1")),
+    "apache-2.0": (["apache"], "apache(?: software)?" + _version("2 0")),
+    "artistic-2.0": (["artistic"], "artistic" + _version("2 0")),
+    "bsd": (["bsd"], "bsd"),
+    "bsd-2-clause": (["bsd", "2 clause", "simplified bsd", "freebsd"], "(?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd)"),
+    "bsd-3-clause": (["bsd"], "(?:bsd 3 clause|3 clause bsd|(?:new|revised|modified) bsd)"),
+    "bsl-1.0": (["boost", "bsl"], f"(?:boost software|boost(?= {LICENSE})|bsl 1 0)"),
+    "cc-by-3.0": (CC_WORDS, f"{CC} {BY} 3 0"),
+    "cc-by-4.0": (CC_WORDS, f"{CC} {BY} 4 0"),
+    "cc-by-nc-4.0": (CC_WORDS, f"{CC} {BY} {NC} 4 0"),
+    "cc-by-nc-nd-4.0": (CC_WORDS, f"{CC} {BY} {NC} {ND} 4 0"),
+    "cc-by-nc-sa-4.0": (CC_WORDS, f"{CC} {BY} {NC} {SA} 4 0"),
+    "cc-by-nd-4.0": (CC_WORDS, f"{CC} {BY} {ND} 4 0"),
+    "cc-by-sa-3.0": (CC_WORDS, f"{CC} {BY} {SA} 3 0"),
+    "cc-by-sa-4.0": (CC_WORDS, f"{CC} {BY} {SA} 4 0"),
+    "cc0-1.0": (CC_WORDS, f"(?:cc0|{CC} zero)(?: 1 0)?"),
+    "cddl-1.0": (["cddl", "common development"], "(?:cddl|common development and distribution)(?: 1 0)?"),
+    "cecill-2.1": (["cecill"], "cecill(?: 2 1)?"),
+    "epl-1.0": (["eclipse", "epl"], "(?:eclipse public|epl)" + _version("1 0")),
+    "epl-2.0": (["eclipse", "epl"], "(?:eclipse public|epl)" + _version("2 0")),
+    "eupl-1.2": (["eupl", "european union public"], "(?:eupl|european union public)(?: 1 2)?"),
+    "gfdl-1.3": (["gfdl", "gnu free doc", "free doc"], "(?:gfdl|(?:gnu )?free documentation)(?: 1 3)?"),
+    "gpl": (["gpl", "general public"], GPL),
+    "gpl-2.0": (["gpl", "general public"], GPL + _version("2 0")),
+    "gpl-3.0": (["gpl", "general public"], GPL + _version("3 0")),
+    "isc": (["isc"], "isc"),
+    "lgpl": (["lgpl", "lesser", "library general"], LGPL),
+    "lgpl-2.1": (["lgpl", "lesser", "library general"], LGPL + _version("2 1")),
+    "lgpl-3.0": (["lgpl", "lesser", "library general"], LGPL + _version("3 0")),
+    "mit": (["mit", "expat"], "(?:mit|expat)"),
+    "mpl-1.1": (["mozilla", "mpl"], "(?:mozilla public|mpl)" + _version("1 1")),
+    "mpl-2.0": (["mozilla", "mpl"], "(?:mozilla public|mpl)" + _version("2 0")),
+    "ms-pl": (["microsoft public", "ms pl"], "(?:microsoft public|ms pl)"),
+    "odbl-1.0": (["odbl", "open data"], "(?:odbl|(?:open data commons )?open database)(?: 1 0)?"),
+    "ofl-1.1": (["ofl", "sil open font", "open font"], "(?:ofl|(?:sil )?open font)(?: 1 1)?"),
+    "osl-3.0": (["osl", "open software"], "(?:osl|open software)" + _version("3 0")),
+    "postgresql": (["postgresql"], f"postgresql(?= {LICENSE})"),
+    "python-2.0": (["python", "psf"], f"(?:python(?: software foundation)?|psf)(?= {LICENSE})"),
+    "unlicense": (["unlicense"], "unlicense"),
+    "wtfpl": (["wtfpl"], "wtfpl"),
+    "zlib": (["zlib"], f"zlib(?= {LICENSE})"),
 }
-GRANT = "(?:licen[sc]ed|released|distributed|published|available|provided|redistributed|made available) under"
+#: Sentences of the licences themselves: label, keyword and wording.
+BODIES = [
+    ("mit", "permission is hereby granted", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation"),
+    ("bsl-1.0", "permission is hereby granted", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software"),
+    ("bsd", "redistribution and use", "redistribution and use in source and binary forms with or without modification are permitted"),
+    ("bsd-3-clause", "neither the name", "neither the names? of (?:[^ ]+ ){1,12}may be used to endorse or promote products derived from this software"),
+    ("bsd-4-clause", "all advertising materials", "all advertising materials mentioning features or use of this software must display the following acknowledge?ment"),
+    ("isc", "permission to use", "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted"),
+    ("postgresql", "permission to use", "permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement"),
+    ("zlib", "permission is granted", "permission is granted to anyone to use this software for any purpose including commercial applications and to alter it"),
+    ("apache", "you may not use this file", "you may not use this file except in compliance with the license"),
+    ("apache-2.0", "www apache org", "www apache org licenses license 2 0"),
+    ("gpl", "this program is free software", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license"),
+    ("lgpl", "this library is free software", "this library is free software you can redistribute it and or modify it under the terms of the gnu (?:lesser|library) general public license"),
+    ("mpl-2.0", "this source code form", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("gfdl-1.3", "permission is granted", "permission is granted to copy distribute and or modify this document under the terms of the gnu free documentation license"),
+    ("unlicense", "this is free and unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("cc0-1.0", "to the extent possible under law", "to the extent possible under law (?:[^ ]+ ){1,12}waived all copyright"),
+    ("ofl-1.1", "this font software", "this font software is licensed under the sil open font license"),
+]
+GRANT = "(?:licen[sc]ed|released|distributed|published|available|provided|redistributed) under"
 #: How a licence is stated: wording around its name, priority and strength.
 STATEMENTS = {
     "spdx": ("spdx licen[sc]e identifier {spdx}", 4, 1.0),
@@ -79,24 +117,45 @@ STATEMENTS = {
     "name": ("{name} licen[sc]e", 1, 0.6),
 }
 PRIORITIES = (1, 2, 3, 4)
+#: Every match of a rule holds one of these.
+CUES = ("licen", "under", "subject to", "governed by", "terms of", "covered by", "permission", "software", "redistribution")
+
+
+class Rule(NamedTuple):
+    keywords: tuple[str, ...]
+    pattern: str
+    priority: int
+    strength: float
+    label: str
+    phrase: bool = False
 
 
-def signature_rules() -> list[tuple[str, str, int, float, str, bool]]:
-    """keyword, pattern, priority, strength, label and whether it is a phrase, in order."""
-    rules = [(p.split()[0], p, 1, 0.5, label, True) for p, label in PHRASES.items()]
-    for (label, (keyword, name)), (how, (wording, priority, strength)) in itertools.product(
+def signature_rules() -> list[Rule]:
+    """All rules in order."""
+    rules = [Rule((p,), p, 1, 0.5, label, True) for p, label in PHRASES.items()]
+    rules += [Rule((keyword,), wording, 4, 1.0, label) for label, keyword, wording in BODIES]
+    for (label, (keywords, name)), (how, (wording, priority, strength)) in itertools.product(
         NAMES.items(), STATEMENTS.items()
     ):
         spdx = label.replace("-", " ").replace(".", " ")
-        first = "spdx" if how == "spdx" else keyword
-        rules.append((first, wording.format(name=name, spdx=spdx), priority, strength, label, False))
+        known = ("spdx",) if how == "spdx" else tuple(keywords)
+        rules.append(Rule(known, wording.format(name=name, spdx=spdx), priority, strength, label))
     return rules
 
 
+def _spaced(pattern: str) -> str:
+    return f"(?<= )(?:{pattern})(?= )"
+
+
+def _keyword_sets() -> list[tuple[str, ...]]:
+    return sorted({rule.keywords for rule in signature_rules()})
+
+
 def _rules(spark: SparkSession) -> DataFrame:
-    rows = [(k, key, f"(?<= )(?:{p})(?= )", *rest) for k, (key, p, *rest) in enumerate(signature_rules())]
+    sets = _keyword_sets()
+    rows = [(k, sets.index(rule.keywords), _spaced(rule.pattern), *rule[2:]) for k, rule in enumerate(signature_rules())]
     return spark.createDataFrame(
-        rows, "rule int, keyword string, pattern string, priority int, strength double, label string, phrase boolean"
+        rows, "rule int, keywords int, pattern string, priority int, strength double, label string, phrase boolean"
     )
 
 
@@ -117,20 +176,26 @@ def license_statements(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     shared_dir(spark)
     text = F.coalesce(F.col(text_col), F.lit(""))
     words = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower(text), NOT_A_WORD, " ")), F.lit(" "))
-    rows = docs.select(
-        F.col(id_col).alias("id"),
-        F.monotonically_increasing_id().alias("row"),
-        F.regexp_count(text, F.lit(WORD)).cast("long").alias("n_words"),
-        F.when(F.lower(text).contains("licen"), words).alias("words"),
-    ).checkpoint()
+    cued = F.exists(F.array(*map(F.lit, CUES)), lambda cue: F.contains("words", cue))
+    sets = F.array(*(F.array(*(F.lit(f" {k}") for k in keywords)) for keywords in _keyword_sets()))
+    held = F.transform(sets, lambda keywords, k: F.when(F.exists(keywords, lambda x: F.contains("words", x)), k))
+    rows = (
+        docs.select(
+            F.col(id_col).alias("id"),
+            F.monotonically_increasing_id().alias("row"),
+            words.alias("words"),
+        )
+        .withColumn("n_words", F.when(F.trim("words") == "", 0).otherwise(_spaces("words") - 1).cast("long"))
+        .withColumn("held", F.when(cued, F.array_compact(held)))
+        .withColumn("words", F.when(F.size("held") > 0, F.col("words")))
+        .checkpoint()
+    )
 
     rules = F.broadcast(_rules(spark))  # a fixed table
-    keywords = F.array(*(F.lit(k) for k in sorted({r[0] for r in signature_rules()})))
-    present = F.filter(keywords, lambda k: F.contains("words", F.concat(F.lit(" "), k, F.lit(" "))))
     tried = (
         rows.where("words is not null")
-        .select("row", "words", F.explode(present).alias("keyword"))
-        .join(rules, "keyword")
+        .select("row", "words", F.explode("held").alias("keywords"))
+        .join(rules, "keywords")
         .where(F.expr("words rlike pattern"))
     )
     # What lies before a match and the match itself, by turns.
@@ -167,7 +232,7 @@ def license_statements(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             F.max(F.when(stands, F.col("strength"))).alias("score"),
         )
     )
-    return rows.drop("words").join(found, "row", "left").select(
+    return rows.drop("words", "held").join(found, "row", "left").select(
         F.col("id").alias(id_col),
         "n_words",
         F.coalesce("n_base", F.lit(0)).alias("n_base"),
