@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import datetime
 import json
+import random
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir, spark_rows
 from tests.edge import ts
-from vitrine.operators.history import catalog_history
+from vitrine.operators.history import _blocks_within, catalog_history, newest_at
 from vitrine.plans import history, store
 from vitrine.session import new_run_dir
 
@@ -113,6 +115,45 @@ def test_outdated_answers_equal_answers_over_the_rows_of_the_time(spark):
     assert got == expected
 
 
+def test_blocks_make_up_each_span_with_two_of_a_length_at_most(spark):
+    spans = [(a, b) for a in range(17) for b in range(a, 17)]
+    blocks = spark.createDataFrame(spans, "a bigint, b bigint").select(
+        "a", "b", _blocks_within(F.col("a"), F.col("b"), 4).alias("blocks")
+    )
+    for a, b, found in blocks.collect():
+        covered = [n for x in found for n in range(x["nth"] << x["level"], (x["nth"] + 1) << x["level"])]
+        assert sorted(covered) == list(range(a, b))
+        assert max(Counter(x["level"] for x in found).values(), default=0) <= 2
+
+
+def test_newest_entries_of_a_key_that_changes_all_the_time(spark):
+    """Made-up entries that come and go between the questions."""
+    rng = random.Random(5)
+    start = ts("2020-01-01 00:00:00")
+
+    def after(seconds):
+        return start + datetime.timedelta(seconds=seconds)
+
+    spans = [(rng.randrange(-300, 900), rng.choice([None, 1, 40, 700])) for _ in range(400)]
+    rows = [
+        (f"i{n}", "Acme", "Red", after(rng.randrange(200)), after(a), length and after(a + length), rng.choice("xxy"))
+        for n, (a, length) in enumerate(spans)
+    ]
+    entries = spark.createDataFrame(
+        rows, "id string, brand string, colors string, dateAdded timestamp, valid_from timestamp, valid_to timestamp, key string"
+    )
+    asked = [(key, after(n)) for key in "xyz" for n in range(0, 1000, 9)]
+    since = int(start.timestamp()) * 1_000_000
+    got = newest_at(entries, spark.createDataFrame(asked, "key string, at timestamp"), since, since + 1_700_000_000, 3)
+    expected = {}
+    for key, at in asked:
+        held = [r for r in rows if r[6] == key and r[4] <= at and (r[5] is None or r[5] > at)]
+        if held:
+            expected[key, int(at.timestamp())] = [r[0] for r in sorted(held, key=lambda r: (-r[3].timestamp(), r[0]))[:3]]
+    found = got.select("key", F.unix_seconds("at").alias("at"), "items.id").collect()
+    assert {(r["key"], r["at"]): r["id"] for r in found} == expected
+
+
 def test_snapshot_changes_name_every_difference_both_ways(spark):
     root = new_run_dir(spark, "snapshots")
     raw = catalog_of(spark)

@@ -24,9 +24,6 @@ SNAPSHOT_BEFORE = "2017-07-01 00:00:00+00:00"
 # Key columns of each answer table of a snapshot.
 ANSWER_KEYS = {"recent": ["day"], "counts": ["day"], "colors": ["color", "pos"]}
 
-# Later than every arrival: asks for the answer over all rows.
-END_OF_TIME = "9999-12-31 00:00:00+00:00"
-
 # DuckDB: the survivor after each arrival of an id, by comparing it with all earlier ones.
 CATALOG_HISTORY_SQL = """
 WITH arrivals AS (SELECT DISTINCT id, ingestedAt AS arrived FROM catalog_rows WHERE id IS NOT NULL),
@@ -80,61 +77,63 @@ def changed_answers(history: DataFrame, requests: DataFrame, k: int = TOP_K) ->
 
     Only a request whose day or colour had a listing come or go after it was
     asked can have a new answer; the others are set aside before any answer is
-    made.
+    made.  Requests between two changes of their day or colour share an answer.
     """
-    first = requests.agg(F.min(F.unix_micros("requested_at"))).first()[0]
-    since = F.timestamp_micros(F.lit(first).cast("bigint"))
-    day = utc_day("dateAdded")
-    by_day = history.withColumn("key", day)
+    since = requests.agg(F.min(F.unix_micros("requested_at"))).first()[0] or 0
+    until = history.agg(F.max(F.unix_micros(F.greatest("valid_from", "valid_to")))).first()[0] or 0
+    by_day = history.withColumn("key", utc_day("dateAdded"))
     by_color = H.color_entries(history)
 
     def winners(asked: DataFrame) -> DataFrame:
         item = F.col("items")[0]
         answer = F.to_json(F.struct(*[item[c].alias(c) for c in ("id", "brand", "colors")]))
-        return H.newest_at(by_day, asked, since, 1).select("key", "at", answer.alias("answer"))
+        return H.newest_at(by_day, asked, since, until, 1).select("key", "at", answer.alias("answer"))
 
     def brands(asked: DataFrame) -> DataFrame:
         lists = H.brand_lists_at(history, asked.withColumnRenamed("key", "day"), since)
         return lists.select(F.col("day").alias("key"), "at", brand_pairs_json("brands").alias("answer"))
 
     def items(asked: DataFrame) -> DataFrame:
-        found = H.newest_at(by_color, asked, since, k)
+        found = H.newest_at(by_color, asked, since, until, k)
         return found.select("key", "at", F.to_json("items", ITEM_JSON_OPTIONS).alias("answer"))
 
-    day_changes = H.last_changes(history, F.array(day))
-    color_changes = H.last_changes(by_color, F.array("key"))
+    day_changes, color_changes = H.changes_after(by_day, since), H.changes_after(by_color, since)
     asked_day, asked_color = parse_day_text("arg"), F.col("arg")
     return (
-        _differing(requests, Q.ROUTE_RECENT, asked_day, day_changes, winners, "{}")
-        .unionByName(_differing(requests, Q.ROUTE_BRANDS, asked_day, day_changes, brands, None))
-        .unionByName(_differing(requests, Q.ROUTE_COLOR, asked_color, color_changes, items, "[]"))
+        _differing(requests, Q.ROUTE_RECENT, asked_day, day_changes, since, winners, "{}")
+        .unionByName(_differing(requests, Q.ROUTE_BRANDS, asked_day, day_changes, since, brands, None))
+        .unionByName(_differing(requests, Q.ROUTE_COLOR, asked_color, color_changes, since, items, "[]"))
     )
 
 
 def _differing(
-    requests: DataFrame, route: str, key: Column, changes: DataFrame,
+    requests: DataFrame, route: str, key: Column, changes: DataFrame, since: int,
     answers: Callable[[DataFrame], DataFrame], miss: str | None,
 ) -> DataFrame:
-    """Requests of one route whose answer when asked differs from that over all rows."""
-    end = F.lit(END_OF_TIME).cast("timestamp")
+    """Requests of one route whose answer when asked differs from that after the last change."""
     asked = Q.requests_for(requests, route).select(
         "request_id", "route", "arg", key.alias("key"), F.col("requested_at").alias("at")
     )
-    touched = asked.join(changes, "key").where(F.col("changed") > F.col("at")).drop("changed")
-    told = answers(touched.select("key", "at").unionByName(touched.select("key", end.alias("at"))).distinct())
+    last = changes.groupBy("key").agg(F.max("changed").alias("last"))
+    touched = H.with_last_change(
+        asked.join(last, "key").where(F.col("last") > F.col("at")), changes, since
+    ).drop("at").withColumnRenamed("changed", "at")
+    wanted = touched.select("key", "at", "last").distinct()
+    told = answers(wanted.select("key", "at").unionByName(wanted.select("key", F.col("last").alias("at"))).distinct())
     then = told.withColumnRenamed("answer", "answer_then")
-    now = told.where(F.col("at") == end).select("key", F.col("answer").alias("answer_now"))
+    now = told.select("key", F.col("at").alias("last"), F.col("answer").alias("answer_now"))
     missing = F.lit(miss).cast("string")
-    return (
-        touched.join(then, ["key", "at"], "left")
-        .join(now, "key", "left")
+    differing = (
+        wanted.join(then, ["key", "at"], "left")
+        .join(now, ["key", "last"], "left")
         .select(
-            "request_id", "route", "arg",
+            "key", "at",
             F.coalesce("answer_then", missing).alias("answer_then"),
             F.coalesce("answer_now", missing).alias("answer_now"),
         )
         .where(~F.col("answer_then").eqNullSafe(F.col("answer_now")))
     )
+    return touched.join(differing, ["key", "at"]).select("request_id", "route", "arg", "answer_then", "answer_now")
 
 
 def answer_diff_between_snapshots(
