@@ -12,11 +12,12 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_dir, spark_rows
 from tests.edge import ts
 from vitrine.operators import offers, recovery, search, summaries
-from vitrine.operators.products import same_products
+from vitrine.operators.products import _name_key, _one_word_more, same_products
 from vitrine.operators.spans import event_spans
 from vitrine.plans import trends
 
@@ -119,6 +120,24 @@ def test_products_equal_a_comparison_of_all_pairs(spark):
     assert same_products(named(spark, [])).collect() == []
 
 
+def test_products_of_every_name_length(spark):
+    """Names of 7 to 39 made-up words, each with up to four words added."""
+    rows = []
+    for size in range(7, 40):
+        stem = [f"w{n}" for n in range(size - 1)] + [f"only{size}"]
+        rows += [(f"{size}-{more}", f"brand{size}", "Red", " ".join(stem + ["more"] * more)) for more in range(5)]
+    assert spark_rows(same_products(named(spark, rows))) == products_by_pairs(rows)
+
+
+def test_names_that_share_most_words_meet_only_if_they_match(spark):
+    """Made-up names of one pattern, which differ in one word each, and one with a word more."""
+    stem = [f"w{n}" for n in range(9)]
+    names = [sorted([*stem, f"x{n}"]) for n in range(50)] + [sorted([*stem, "x7", "y"])]
+    groups = spark.createDataFrame([(f"i{n}", "acme", w) for n, w in enumerate(names)], "first string, brand string, words array<string>")
+    pairs = _one_word_more(groups.withColumn("key", _name_key(F.col("brand"), F.col("words"))))
+    assert [tuple(r) for r in pairs.collect()] == [("i7", "i50")]
+
+
 @pytest.mark.parametrize("gap", [0, 9, 600])
 def test_spans_equal_a_walk_in_time_order(spark, gap):
     rng = random.Random(gap)
